@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slipwatch.session import cache
+
 _LOCAL_BITS = 33
 
 
@@ -46,13 +47,12 @@ def number_rows(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(g).asc_nulls_last() for g in group] + [_as_col(c) for c in order]
-    tagged = (
+    tagged = cache(
         df.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     counts = tagged.groupBy("_part", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipwatch import schema as S
+from slipwatch.session import cache
 
 # Rows of a file whose sheet rows have gaps are ranked in blocks of this many sheet rows.
 RANK_BLOCK_BITS = 16
@@ -158,7 +159,7 @@ class ExportHistory:
     @property
     def file_table(self) -> DataFrame:
         if self._file_table is None:
-            self._file_table = snapshot_files(self.files, self.snapshots).persist()
+            self._file_table = cache(snapshot_files(self.files, self.snapshots))
         return self._file_table
 
     @property
@@ -168,7 +169,7 @@ class ExportHistory:
                 F.count(F.lit(1)).alias("files"),
                 F.count(F.when(~F.col("consecutive"), True)).alias("gapped_files"),
             )
-            self._days = day_status(self.file_table).join(per_day, "snapshot_date").persist()
+            self._days = cache(day_status(self.file_table).join(per_day, "snapshot_date"))
         return self._days
 
     @property

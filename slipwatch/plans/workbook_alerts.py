@@ -15,6 +15,7 @@ from slipwatch import schema as S
 from slipwatch.operators.dedup import POS
 from slipwatch.operators.pairing import snapshot_diff
 from slipwatch.plans.changes import ALERT_COLUMNS, alerts_from_changes
+from slipwatch.session import cache
 from slipwatch.sources.workbooks import decode_workbooks
 
 # Stack positions of the current workbook start after every possible baseline sheet row.
@@ -29,7 +30,7 @@ def workbook_pair_alerts(files: DataFrame, old_path: str, new_path: str, sheet:
                          lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
     """Alerts between the workbook at ``old_path`` (baseline) and the one at ``new_path`` (current)."""
     chosen = files.where(F.col("path").isin(old_path, new_path))
-    records = decode_workbooks(chosen, sheet).persist()
+    records = cache(decode_workbooks(chosen, sheet))
     status = {r["path"]: r for r in records.where(F.col("kind") != "row").select("path", "kind", "reason").collect()}
     for p in (old_path, new_path):
         if p not in status:

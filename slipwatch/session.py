@@ -69,3 +69,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+# DataFrames this library persisted, so a long-running job can release them after each unit of work.
+_CACHED: list = []
+
+
+def cache(df, level=None):
+    """Persist ``df`` and remember it, so ``release_cached`` can unpersist it later."""
+    from pyspark import StorageLevel
+
+    out = df.persist(level or StorageLevel.MEMORY_AND_DISK)
+    _CACHED.append(out)
+    return out
+
+
+def release_cached() -> None:
+    """Unpersist every DataFrame persisted through ``cache`` (for example after a micro-batch)."""
+    while _CACHED:
+        _CACHED.pop().unpersist()

@@ -23,20 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from slipwatch import schema as S
 from slipwatch.plans.notify import history_store, messages_for_runs, outbox_store, write_outbox
 from slipwatch.plans.snapshots import ExportHistory
+from slipwatch.session import release_cached
 from slipwatch.sources.store import PartitionStore
 from slipwatch.streaming.ingest import export_stream, land_batch, landed_history, landing_stores, refresh_history
 
 
 def runs_to_redo(hist: ExportHistory, touched: list) -> list:
     """Touched days plus, for each, the next complete day after it (whose baseline may have moved)."""
-    days = [r["snapshot_date"] for r in hist.day_rows]
     complete = [r["snapshot_date"] for r in hist.day_rows if r["complete"]]
     redo = set(touched)
     for d in touched:
         later = [c for c in complete if c > d]
         if later:
             redo.add(later[0])
-    return sorted(x for x in redo if x in set(days) or x in set(touched))
+    return sorted(redo)
 
 
 def run_daily_cycle(spark: SparkSession, files_stream: DataFrame, rows_stream: DataFrame, recipients: DataFrame,
@@ -48,14 +48,17 @@ def run_daily_cycle(spark: SparkSession, files_stream: DataFrame, rows_stream: D
     history = history_store(spark, f"{work_root}/history")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = land_batch(batch, batch_id, stores)
-        if not touched:
-            return
-        hist = landed_history(stores)
-        redo = runs_to_redo(hist, touched)
-        messages = messages_for_runs(hist, recipients, redo, page_size, per_rep=False, title=title)
-        write_outbox(outbox, messages, redo)
-        refresh_history(history, hist, touched)
+        try:
+            touched = land_batch(batch, batch_id, stores)
+            if not touched:
+                return
+            hist = landed_history(stores)
+            redo = runs_to_redo(hist, touched)
+            messages = messages_for_runs(hist, recipients, redo, page_size, per_rep=False, title=title)
+            write_outbox(outbox, messages, redo)
+            refresh_history(history, hist, touched)
+        finally:
+            release_cached()
 
     writer = export_stream(files_stream, rows_stream).writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from slipwatch import schema as S
 from slipwatch.plans.notify import advance_baseline, history_store
 from slipwatch.plans.snapshots import ExportHistory
+from slipwatch.session import release_cached
 from slipwatch.sources.store import PartitionStore
 from slipwatch.sources.workbooks import RECORD_SCHEMA, decode_workbooks
 
@@ -85,9 +86,12 @@ def stream_snapshot_ingest(spark: SparkSession, files_stream: DataFrame, rows_st
     history = history_store(spark, f"{work_root}/history")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        days = land_batch(batch, batch_id, stores)
-        if days:
-            refresh_history(history, landed_history(stores), days)
+        try:
+            days = land_batch(batch, batch_id, stores)
+            if days:
+                refresh_history(history, landed_history(stores), days)
+        finally:
+            release_cached()
 
     writer = export_stream(files_stream, rows_stream).writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint
