@@ -137,6 +137,10 @@ def slip_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.slip_quantiles(_hist(spark, tables_dir))
 
 
+def customer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.customer_exposure(_hist(spark, tables_dir))
+
+
 # Digests and messages
 
 

@@ -55,8 +55,12 @@ def stable_match(on: Sequence[str] = PAIR_KEYS) -> Column:
     return null_safe_equal([F.col(f"old.{c}") for c in on], [F.col(f"new.{c}") for c in on])
 
 
-def changes_from_groups(groups: DataFrame, by: Sequence[str] = (), on: Sequence[str] = PAIR_KEYS) -> DataFrame:
-    """Paired versions in the flat change-record layout: shared columns once, tracked ones as _old/_new."""
+def changes_from_groups(groups: DataFrame, by: Sequence[str] = (), on: Sequence[str] = PAIR_KEYS,
+                        carry: Sequence[str] = ()) -> DataFrame:
+    """Paired versions in the flat change-record layout: shared columns once, tracked ones as _old/_new.
+
+    ``carry`` names further columns of the stacked rows to take from the new version.
+    """
     return groups.where((F.col("versions") >= 2) & stable_match(on)).select(
         *by,
         "pk",
@@ -66,6 +70,7 @@ def changes_from_groups(groups: DataFrame, by: Sequence[str] = (), on: Sequence[
         F.col(f"old.{S.OFFLINE}").alias("offline_date_old"),
         F.col(f"new.{S.OFFLINE}").alias("offline_date_new"),
         F.col(f"new.{POS}").alias("new_pos"),
+        *[F.col(f"new.{c}").alias(c) for c in carry],
     )
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipwatch import schema as S
-from slipwatch.operators.pairing import stable_match
+from slipwatch.operators.pairing import changes_from_groups, stable_match, version_groups
 from slipwatch.operators.rules import changed, is_late
-from slipwatch.plans.changes import ALERT_COLUMNS, alerts_from_changes, changes_for_runs, compare_runs
+from slipwatch.plans.changes import ALERT_COLUMNS, alerts_from_changes, changes_for_runs, compare_runs, micros_between
 from slipwatch.plans.snapshots import ExportHistory
 
 CHANGE_COLUMNS = [
@@ -164,3 +164,30 @@ def slip_quantiles(hist: ExportHistory, accuracy: int = 10_000) -> DataFrame:
         F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p90"),
     )
+
+
+def customer_exposure(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
+    """Per run day and customer: alerted lines and orders, their amount and the largest slip in days.
+
+    Customer and amount are carried from the new version of each alerted line;
+    they take no part in the comparison, so the alerts are exactly those of
+    ``backfill_alerts``.  Lines are first reduced per order, then per customer,
+    both map-side combined, so a customer holding a large share of the lines
+    never reaches one task whole.  A null order number counts as one order.
+    """
+    extra = [S.CUSTOMER_NO, S.AMOUNT]
+    comp = compare_runs(hist, None, [*S.VALUE_COLUMNS, *extra])
+    groups = version_groups(comp.stacked, by=["run_date"], values=S.VALUE_COLUMNS)
+    alerts = changes_from_groups(groups, by=["run_date"], carry=extra).where(
+        changed("scheduled_date_old", "scheduled_date_new") & is_late("offline_date_new", S.PROMISED, lead_days)
+    )
+    slip = micros_between("scheduled_date_old", "scheduled_date_new") / F.lit(86_400_000_000.0)
+    per_order = alerts.groupBy("run_date", S.CUSTOMER_NO, S.ORDER_NO).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum(S.AMOUNT).alias("_amount"), F.max(slip).alias("_slip")
+    )
+    return per_order.groupBy("run_date", S.CUSTOMER_NO).agg(
+        F.sum("_lines").cast("long").alias("alerted_lines"),
+        F.count(F.lit(1)).alias("alerted_orders"),
+        F.sum("_amount").alias("alerted_amount"),
+        F.max("_slip").alias("max_slip_days"),
+    )

@@ -295,6 +295,26 @@ SELECT snapshot_date, row_pos, order_no, item_no, promised_date, scheduled_date,
 FROM snap WHERE complete
 """
 
+CUSTOMER_EXPOSURE_SQL = SNAPSHOT_CTES + """
+, extra AS (
+  SELECT file_id, sheet_row, any_value(customer_no) AS customer_no, any_value(amount) AS amount
+  FROM order_snapshots GROUP BY file_id, sheet_row),
+stack_extra AS (
+  SELECT r.run_date, s.row_pos AS stack_pos, e.customer_no, e.amount
+  FROM runs r JOIN snap s ON s.snapshot_date = r.baseline_date JOIN extra e USING (file_id, sheet_row)
+  UNION ALL
+  SELECT r.run_date, r.baseline_rows + s.row_pos, e.customer_no, e.amount
+  FROM runs r JOIN snap s ON s.snapshot_date = r.run_date JOIN extra e USING (file_id, sheet_row)),
+exposed AS (
+  SELECT a.run_date, x.customer_no, a.order_no, x.amount,
+         date_diff('microsecond', a.scheduled_date_old, a.scheduled_date_new) / 86400000000.0 AS slip
+  FROM alerted a JOIN stack_extra x ON x.run_date = a.run_date AND x.stack_pos = a.new_pos)
+SELECT run_date, customer_no, count(*) AS alerted_lines,
+       count(DISTINCT order_no) + max(CASE WHEN order_no IS NULL THEN 1 ELSE 0 END) AS alerted_orders,
+       sum(amount) AS alerted_amount, max(slip) AS max_slip_days
+FROM exposed GROUP BY run_date, customer_no
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every job whose result SQL can state exactly."""
@@ -321,4 +341,5 @@ def oracle_queries() -> dict[str, str]:
         "ingest_snapshot_history": HISTORY_SQL,
         "stream_snapshot_ingest": HISTORY_SQL,
         "advance_baseline": ADVANCE_BASELINE_SQL,
+        "customer_exposure": CUSTOMER_EXPOSURE_SQL,
     }

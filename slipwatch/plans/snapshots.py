@@ -72,14 +72,26 @@ def file_stats(snapshots: DataFrame, days: Iterable[date] | None = None) -> Data
     )
 
 
-def snapshot_files(files: DataFrame, snapshots: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
+def merge_file_stats(partial: DataFrame) -> DataFrame:
+    """Combine per-file stats computed over separate parts of the rows (for example one per micro-batch)."""
+    return partial.groupBy("file_id", "snapshot_date").agg(
+        F.sum("rows_present").cast("long").alias("rows_present"),
+        F.min("first_sheet_row").alias("first_sheet_row"),
+        F.max("last_sheet_row").alias("last_sheet_row"),
+    )
+
+
+def snapshot_files(files: DataFrame, snapshots: DataFrame, days: Iterable[date] | None = None,
+                   stats: DataFrame | None = None) -> DataFrame:
     """One row per (snapshot_date, source_file) with its chosen copy, completeness and row offset.
 
     ``file_offset`` is the number of snapshot rows in earlier source files of
     the same day; ``consecutive`` says whether the file's sheet rows have no gaps.
+    ``stats`` gives the per-file stats when they are kept already, so the rows
+    need not be scanned for them.
     """
     copies = file_copies(files, days)
-    stats = file_stats(snapshots, days)
+    stats = file_stats(snapshots, days) if stats is None else _date_filter(stats, days)
     joined = copies.join(
         stats,
         (copies.chosen_file_id == stats.file_id) & (copies.snapshot_date == stats.snapshot_date),
@@ -149,9 +161,10 @@ class ExportHistory:
     whether the file table may be broadcast.
     """
 
-    def __init__(self, snapshots: DataFrame, files: DataFrame):
+    def __init__(self, snapshots: DataFrame, files: DataFrame, stats: DataFrame | None = None):
         self.snapshots = snapshots
         self.files = files
+        self.stats = stats
         self._file_table: DataFrame | None = None
         self._days: DataFrame | None = None
         self._day_rows: list | None = None
@@ -159,7 +172,7 @@ class ExportHistory:
     @property
     def file_table(self) -> DataFrame:
         if self._file_table is None:
-            self._file_table = cache(snapshot_files(self.files, self.snapshots))
+            self._file_table = cache(snapshot_files(self.files, self.snapshots, stats=self.stats))
         return self._file_table
 
     @property

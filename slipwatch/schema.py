@@ -29,6 +29,8 @@ SCHEDULED = "scheduled_date"
 ORDER_DATE = "order_date"
 SALES_REP = "sales_rep"
 OFFLINE = "offline_date"
+CUSTOMER_NO = "customer_no"
+AMOUNT = "amount"
 
 VALUE_COLUMNS = [ORDER_NO, ITEM_NO, PROMISED, SCHEDULED, ORDER_DATE, SALES_REP, OFFLINE]
 KEY_COLUMNS = [ORDER_NO, ITEM_NO]

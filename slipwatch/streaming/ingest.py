@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from slipwatch import schema as S
 from slipwatch.plans.notify import advance_baseline, history_store
-from slipwatch.plans.snapshots import ExportHistory
+from slipwatch.plans.snapshots import ExportHistory, file_stats, merge_file_stats
 from slipwatch.session import release_cached
 from slipwatch.sources.store import PartitionStore
 from slipwatch.sources.workbooks import RECORD_SCHEMA, decode_workbooks
@@ -25,11 +25,26 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), False)])
 
 
-def landing_stores(spark: SparkSession, root: str) -> tuple[PartitionStore, PartitionStore]:
-    """Raw landed rows of both export tables, kept per micro-batch exactly as delivered."""
+FILE_STATS_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("rows_present", T.LongType()),
+    T.StructField("first_sheet_row", T.LongType()),
+    T.StructField("last_sheet_row", T.LongType()),
+])
+
+
+def landing_stores(spark: SparkSession, root: str) -> tuple[PartitionStore, PartitionStore, PartitionStore]:
+    """Raw landed rows of both export tables, kept per micro-batch exactly as delivered.
+
+    The third store keeps each batch's per-file row counts and sheet-row range
+    (one row per file and batch), so later batches merge those small tables
+    instead of scanning every landed row again.
+    """
     files = PartitionStore(spark, f"{root}/export_files", "batch_id", _with_batch(S.EXPORT_FILES_SCHEMA))
     rows = PartitionStore(spark, f"{root}/order_snapshots", "batch_id", _with_batch(S.ORDER_SNAPSHOTS_SCHEMA))
-    return files, rows
+    stats = PartitionStore(spark, f"{root}/file_stats", "batch_id", _with_batch(FILE_STATS_SCHEMA))
+    return files, rows, stats
 
 
 def export_stream(files_stream: DataFrame, rows_stream: DataFrame) -> DataFrame:
@@ -49,20 +64,23 @@ def export_stream(files_stream: DataFrame, rows_stream: DataFrame) -> DataFrame:
     return files.unionByName(rows)
 
 
-def land_batch(batch: DataFrame, batch_id: int, stores: tuple[PartitionStore, PartitionStore]) -> list:
+def land_batch(batch: DataFrame, batch_id: int, stores: tuple[PartitionStore, PartitionStore, PartitionStore]) -> list:
     """Store one micro-batch of deliveries; returns the export days it touched (one row per day)."""
-    files_store, rows_store = stores
+    files_store, rows_store, stats_store = stores
     files = batch.where(F.col("kind") == "file").select("file.*").withColumn("batch_id", F.lit(batch_id))
     rows = batch.where(F.col("kind") == "row").select("row.*").withColumn("batch_id", F.lit(batch_id))
     files_store.write(files, [batch_id])
     rows_store.write(rows, [batch_id])
+    stats = file_stats(rows_store.read([batch_id])).withColumn("batch_id", F.lit(batch_id))
+    stats_store.write(stats, [batch_id])
     touched = batch.select(F.coalesce(F.col("file.snapshot_date"), F.col("row.snapshot_date")).alias("d")).distinct()
     return sorted(r["d"] for r in touched.collect() if r["d"] is not None)
 
 
-def landed_history(stores: tuple[PartitionStore, PartitionStore]) -> ExportHistory:
-    files_store, rows_store = stores
-    return ExportHistory(rows_store.read().drop("batch_id"), files_store.read().drop("batch_id"))
+def landed_history(stores: tuple[PartitionStore, PartitionStore, PartitionStore]) -> ExportHistory:
+    files_store, rows_store, stats_store = stores
+    stats = merge_file_stats(stats_store.read().drop("batch_id"))
+    return ExportHistory(rows_store.read().drop("batch_id"), files_store.read().drop("batch_id"), stats)
 
 
 def refresh_history(history: PartitionStore, hist: ExportHistory, days: list) -> None:
