@@ -141,6 +141,10 @@ def customer_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.customer_exposure(_hist(spark, tables_dir))
 
 
+def rep_slip_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.rep_slip_trend(_hist(spark, tables_dir))
+
+
 # Digests and messages
 
 

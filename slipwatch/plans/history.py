@@ -191,3 +191,24 @@ def customer_exposure(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS)
         F.sum("_amount").alias("alerted_amount"),
         F.max("_slip").alias("max_slip_days"),
     )
+
+
+def rep_slip_trend(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS, accuracy: int = 10_000) -> DataFrame:
+    """Per salesperson and week (weeks start on Monday): alerted lines, and how far and which way they slipped.
+
+    ``run_days`` counts the run days of the week with an alert for the
+    salesperson; ``moved_later`` the alerted lines whose scheduled date moved
+    later; ``median_slip_days`` is an approximate median of the slips in days
+    over lines with both dates present (null when there are none).  The median
+    is a mergeable quantile summary, so a salesperson holding a large share of
+    the lines costs one partial aggregate, not one task holding all their slips.
+    """
+    alerts = _alert_rows(hist, lead_days)
+    slip = micros_between("scheduled_date_old", "scheduled_date_new") / F.lit(86_400_000_000.0)
+    weekly = alerts.withColumn("week", F.date_trunc("week", F.col("run_date")).cast("date")).withColumn("_slip", slip)
+    return weekly.groupBy("week", S.SALES_REP).agg(
+        F.countDistinct("run_date").alias("run_days"),
+        F.count(F.lit(1)).alias("alerted_lines"),
+        F.count(F.when(F.col("_slip") > 0, True)).alias("moved_later"),
+        F.percentile_approx("_slip", 0.5, accuracy).alias("median_slip_days"),
+    )

@@ -46,3 +46,31 @@ def test_slip_quantiles_are_slips_near_their_rank(spark, data_root, folder):
             ranks = [i + 1 for i, s in enumerate(slips) if abs(s - value) < 1e-9]
             assert ranks, (day, q, value)
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (day, q, value)
+
+
+EXACT_TREND_SQL = SNAPSHOT_CTES + """
+SELECT CAST(date_trunc('week', run_date) AS DATE) AS week, sales_rep, count(DISTINCT run_date) AS run_days,
+       count(*) AS alerted_lines,
+       count(*) FILTER (WHERE scheduled_date_new > scheduled_date_old) AS moved_later,
+       list(date_diff('microsecond', scheduled_date_old, scheduled_date_new) / 86400000000.0
+            ORDER BY date_diff('microsecond', scheduled_date_old, scheduled_date_new))
+         FILTER (WHERE scheduled_date_old IS NOT NULL AND scheduled_date_new IS NOT NULL) AS slips
+FROM alerted GROUP BY ALL
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rep_slip_trend_counts_exact_and_median_near_its_rank(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    exact = {(w, rep): rest for w, rep, *rest in duck(tables).execute(EXACT_TREND_SQL).fetchall()}
+    got = {(r.week, r.sales_rep): r for r in jobs.rep_slip_trend(spark, tables).collect()}
+    assert set(got) == set(exact)
+    for key, (run_days, lines, later, slips) in exact.items():
+        row = got[key]
+        assert (row.run_days, row.alerted_lines, row.moved_later) == (run_days, lines, later)
+        slips = slips or []
+        if not slips:
+            assert row.median_slip_days is None
+            continue
+        ranks = [i + 1 for i, s in enumerate(slips) if abs(s - row.median_slip_days) < 1e-9]
+        assert ranks and min(abs(r - 0.5 * len(slips)) for r in ranks) <= 0.01 * len(slips) + 1
