@@ -33,6 +33,13 @@ def _hist(spark: SparkSession, tables_dir: str) -> P.ExportHistory:
     return P.ExportHistory(t.order_snapshots(spark), t.export_files(spark))
 
 
+def _recent(spark: SparkSession, tables_dir: str, need_run: bool = True) -> P.ExportHistory:
+    """The latest export days only: enough for the latest run (or, without ``need_run``, the latest day)."""
+    t = Tables(tables_dir)
+    return P.ExportHistory.recent(t.order_snapshots(spark), t.export_files(spark),
+                                  first_window=8 if need_run else 1, need_run=need_run)
+
+
 def _run_date(hist: P.ExportHistory):
     d = hist.latest_run_date()
     if d is None:
@@ -44,7 +51,7 @@ def _run_date(hist: P.ExportHistory):
 
 
 def snapshot_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir, need_run=False)
     return P.snapshot_of_day(hist, hist.latest_day())
 
 
@@ -72,37 +79,37 @@ def approx_open_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir)
     return C.snapshot_changes(hist, _run_date(hist))
 
 
 def delivery_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir)
     return C.delivery_alerts(hist, _run_date(hist))
 
 
 def added_and_removed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir)
     return C.added_and_removed_lines(hist, _run_date(hist))
 
 
 def pair_schedule_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir)
     return C.pair_schedule_only(hist, _run_date(hist))
 
 
 def unpaired_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir)
     return C.unpaired_versions(hist, _run_date(hist))
 
 
 def at_risk_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir, need_run=False)
     return C.at_risk_lines(hist, hist.latest_day())
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir)
     return profile(C.snapshot_changes(hist, _run_date(hist)))
 
 
@@ -149,7 +156,7 @@ def rep_slip_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _run_alerts(spark: SparkSession, tables_dir: str):
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir)
     d = _run_date(hist)
     return hist, d, N.alerts_for_runs(hist, [d])
 
@@ -178,14 +185,14 @@ def unreachable_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def notify_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir)
     work = new_work_dir(spark, "notify_run")
     return N.notify_run(spark, hist, Tables(tables_dir).recipients(spark), _run_date(hist),
                         N.outbox_store(spark, f"{work}/outbox"), N.history_store(spark, f"{work}/history"))
 
 
 def rep_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = _hist(spark, tables_dir)
+    hist = _recent(spark, tables_dir)
     work = new_work_dir(spark, "rep_messages")
     return N.rep_messages(spark, hist, Tables(tables_dir).recipients(spark), _run_date(hist),
                           N.outbox_store(spark, f"{work}/outbox"))

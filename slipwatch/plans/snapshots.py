@@ -161,18 +161,51 @@ class ExportHistory:
     whether the file table may be broadcast.
     """
 
-    def __init__(self, snapshots: DataFrame, files: DataFrame, stats: DataFrame | None = None):
+    def __init__(self, snapshots: DataFrame, files: DataFrame, stats: DataFrame | None = None,
+                 window: Iterable[date] | None = None):
         self.snapshots = snapshots
         self.files = files
         self.stats = stats
+        self.window = None if window is None else sorted(set(window))
         self._file_table: DataFrame | None = None
         self._days: DataFrame | None = None
         self._day_rows: list | None = None
 
+    @classmethod
+    def recent(cls, snapshots: DataFrame, files: DataFrame, until: date | None = None, first_window: int = 8,
+               stats: DataFrame | None = None, need_run: bool = True) -> "ExportHistory":
+        """The history of the latest export days (up to ``until``), widened until it holds a run.
+
+        Completeness is decided per day, and a day's baseline is the latest
+        complete day before it, so once the window holds a complete day with a
+        complete day before it, the latest such day and its baseline are the
+        same as over the whole history.  The window starts at ``first_window``
+        export days and doubles until it holds a run or every day; a daily run
+        therefore reads the rows of a few days, not of the whole history.  The
+        day list comes from the manifest (one row per export day).  With
+        ``need_run`` false the first window is kept as it is.
+        """
+        manifest = files if until is None else files.where(F.col("snapshot_date") <= F.lit(until))
+        days = sorted(r["snapshot_date"] for r in manifest.select("snapshot_date").distinct().collect())
+        size = max(1, first_window)
+        while True:
+            hist = cls(snapshots, files, stats, days[-size:])
+            if not need_run or size >= len(days) or hist.latest_run_date() is not None:
+                return hist
+            hist.release()
+            size *= 2
+
+    def release(self) -> None:
+        """Unpersist the cached per-file and per-day tables."""
+        for df in (self._file_table, self._days):
+            if df is not None:
+                df.unpersist()
+        self._file_table = self._days = self._day_rows = None
+
     @property
     def file_table(self) -> DataFrame:
         if self._file_table is None:
-            self._file_table = cache(snapshot_files(self.files, self.snapshots, stats=self.stats))
+            self._file_table = cache(snapshot_files(self.files, self.snapshots, self.window, self.stats))
         return self._file_table
 
     @property
