@@ -76,16 +76,16 @@ def test_pages_read_back_to_the_alerts(spark, data_root):
 
 def test_cells_are_escaped(spark):
     row = {"run_date": dt.date(2024, 1, 2), "row_no": 1, "sales_rep": None, "order_date": None,
-           "order_no": "E18<b>&", "item_no": 1, "promised_date": dt.datetime(2024, 1, 1, 12, 0, 0, 5),
+           "order_no": "markup<b>&", "item_no": 1, "promised_date": dt.datetime(2024, 1, 1, 12, 0, 0, 5),
            "scheduled_date_old": None, "scheduled_date_new": None, "offline_date_new": None}
     alerts = spark.createDataFrame([row], "run_date date, row_no long, sales_rep string, order_date timestamp_ntz, "
                                           "order_no string, item_no long, promised_date timestamp_ntz, "
                                           "scheduled_date_old timestamp_ntz, scheduled_date_new timestamp_ntz, "
                                           "offline_date_new timestamp_ntz")
     html = D.render_digest(alerts).first().html
-    assert "E18&lt;b&gt;&amp;" in html
+    assert "markup&lt;b&gt;&amp;" in html
     cells = _parse(html)[1]
-    assert cells[3] == "E18<b>&" and cells[1] == ""
+    assert cells[3] == "markup<b>&" and cells[1] == ""
     assert dt.datetime.fromisoformat(cells[5]) == row["promised_date"]
 
 

@@ -60,27 +60,27 @@ def test_quiet_day_gives_no_alert(spark):
 
 # Edge cases as (order, old rows, new rows); a row is (promised, scheduled, rep, offline).
 EDGE = [
-    ("E01", [("2021-04-30", "2021-04-28", "R01", "2021-04-20")], [("2021-04-30", "2021-05-03", "R01", "2021-04-20")]),
-    ("E02", [("2021-04-30", "2021-04-28", "R01", "2021-04-20")],
+    ("exactly-on-time", [("2021-04-30", "2021-04-28", "R01", "2021-04-20")], [("2021-04-30", "2021-05-03", "R01", "2021-04-20")]),
+    ("late-by-a-second", [("2021-04-30", "2021-04-28", "R01", "2021-04-20")],
      [("2021-04-30", "2021-05-03", "R01", "2021-04-20 00:00:01")]),
-    ("E03", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", "2021-04-26", "R01", "2021-04-25")]),
-    ("E04", [("2021-04-30", None, "R01", "2021-04-25")], [("2021-04-30", "2021-05-03", "R01", "2021-04-25")]),
-    ("E05", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", None, "R01", "2021-04-25")]),
-    ("E06", [("2021-04-30", None, "R01", "2021-04-24")], [("2021-04-30", None, "R01", "2021-04-25")]),
-    ("E07", [("2021-04-30", None, "R01", "2021-04-25")], [("2021-04-30", None, "R01", "2021-04-25")]),
-    ("E08", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", "2021-05-03", "R01", None)]),
-    ("E09", [(None, "2021-04-28", "R01", "2021-04-25")], [(None, "2021-05-03", "R01", "2021-04-25")]),
-    ("E10", [("2021-04-30", "2021-04-28", None, "2021-04-25")], [("2021-04-30", "2021-05-03", None, "2021-04-25")]),
-    ("E11", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-05-01", "2021-05-03", "R01", "2021-04-25")]),
-    ("E12", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", "2021-05-03", "R02", "2021-04-25")]),
-    ("E13", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], []),
-    ("E14", [], [("2021-04-30", "2021-05-03", "R01", "2021-04-25")]),
-    ("E15", [("2021-04-30", "2021-04-28", "R01", "2021-04-25"), ("2021-04-30", "2021-05-03", "R01", "2021-04-25")], []),
-    ("E16", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")],
+    ("moved-earlier", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", "2021-04-26", "R01", "2021-04-25")]),
+    ("schedule-appears", [("2021-04-30", None, "R01", "2021-04-25")], [("2021-04-30", "2021-05-03", "R01", "2021-04-25")]),
+    ("schedule-cleared", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", None, "R01", "2021-04-25")]),
+    ("no-schedule-offline-moved", [("2021-04-30", None, "R01", "2021-04-24")], [("2021-04-30", None, "R01", "2021-04-25")]),
+    ("no-schedule-unchanged", [("2021-04-30", None, "R01", "2021-04-25")], [("2021-04-30", None, "R01", "2021-04-25")]),
+    ("offline-cleared", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", "2021-05-03", "R01", None)]),
+    ("no-promise", [(None, "2021-04-28", "R01", "2021-04-25")], [(None, "2021-05-03", "R01", "2021-04-25")]),
+    ("no-rep", [("2021-04-30", "2021-04-28", None, "2021-04-25")], [("2021-04-30", "2021-05-03", None, "2021-04-25")]),
+    ("promise-moved", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-05-01", "2021-05-03", "R01", "2021-04-25")]),
+    ("rep-changed", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", "2021-05-03", "R02", "2021-04-25")]),
+    ("removed", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], []),
+    ("added", [], [("2021-04-30", "2021-05-03", "R01", "2021-04-25")]),
+    ("two-versions-baseline-only", [("2021-04-30", "2021-04-28", "R01", "2021-04-25"), ("2021-04-30", "2021-05-03", "R01", "2021-04-25")], []),
+    ("repeated-current-row", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")],
      [("2021-04-30", "2021-05-03", "R01", "2021-04-25"), ("2021-04-30", "2021-05-03", "R01", "2021-04-25")]),
-    ("E17", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")],
+    ("two-current-versions", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")],
      [("2021-04-30", "2021-05-09", "R01", "2021-04-25"), ("2021-04-30", "2021-05-03", "R01", "2021-04-25")]),
-    ("E18<b>&", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", "2021-05-03", "R01", "2021-04-25")]),
+    ("markup<b>&", [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", "2021-05-03", "R01", "2021-04-25")]),
     (None, [("2021-04-30", "2021-04-28", "R01", "2021-04-25")], [("2021-04-30", "2021-05-03", "R01", "2021-04-25")]),
 ]
 
@@ -95,15 +95,18 @@ def _edge_rows(side: int):
 
 def test_edge_cases_report_order(spark):
     rows = _alerts(spark, _edge_rows(0), _edge_rows(1))
-    assert [r.order_no for r in rows] == ["E02", "E03", "E04", "E05", "E06", "E15", "E17", "E18<b>&", None, "E10"]
+    assert [r.order_no for r in rows] == [
+        "late-by-a-second", "markup<b>&", "moved-earlier", "no-schedule-offline-moved", "schedule-appears",
+        "schedule-cleared", "two-current-versions", "two-versions-baseline-only", None, "no-rep",
+    ]
     assert [r.row_no for r in rows] == list(range(1, 11))
-    e17 = [r for r in rows if r.order_no == "E17"][0]
-    assert (e17.scheduled_date_old, e17.scheduled_date_new) == (ts("2021-04-28"), ts("2021-05-03"))
+    two = [r for r in rows if r.order_no == "two-current-versions"][0]
+    assert (two.scheduled_date_old, two.scheduled_date_new) == (ts("2021-04-28"), ts("2021-05-03"))
 
 
 def test_swapping_days_changes_the_report(spark):
     rows = _alerts(spark, _edge_rows(1), _edge_rows(0))
-    assert "E02" not in [r.order_no for r in rows]
+    assert "late-by-a-second" not in [r.order_no for r in rows]
 
 
 def test_identical_snapshots_give_nothing(spark):
@@ -123,8 +126,8 @@ def test_unpaired_and_added_removed(spark):
     snaps, files = snapshot_tables(spark, [(D0, _edge_rows(0)), (D1, _edge_rows(1))])
     hist = ExportHistory(snaps, files)
     unpaired = {r.pk: r.changed for r in C.unpaired_versions(hist, D1).collect()}
-    assert unpaired == {"E11_1": ["promised_date"], "E12_1": ["sales_rep"]}
+    assert unpaired == {"promise-moved_1": ["promised_date"], "rep-changed_1": ["sales_rep"]}
     changes = {(r.pk, r.change) for r in C.added_and_removed_lines(hist, D1).collect()}
-    assert ("E13_1", "removed") in changes and ("E14_1", "added") in changes
-    # E16's repeated current row vanishes, leaving its baseline row alone.
-    assert ("E16_1", "removed") in changes
+    assert ("removed_1", "removed") in changes and ("added_1", "added") in changes
+    # The repeated current row vanishes, leaving its baseline row alone.
+    assert ("repeated-current-row_1", "removed") in changes
