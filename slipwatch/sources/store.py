@@ -34,10 +34,13 @@ def _new_write_id() -> str:
 class PartitionStore:
     """Partitions by ``column`` (a date or an integer); ``write`` replaces the named values, ``read`` the current rows."""
 
-    def __init__(self, spark: SparkSession, root: str, column: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, column: str, schema: T.StructType,
+                 sub_partition: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.column = column
+        # A second column laid out as folders inside each value, so filters on it prune folders too.
+        self.sub_partition = sub_partition
         self.schema = schema
         self._dtype = schema[column].dataType
         self._is_date = isinstance(self._dtype, T.DateType)
@@ -46,7 +49,8 @@ class PartitionStore:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
 
-    # Layout: <root>/data/write=<id>/<column>=<value>/part-*.parquet and <root>/_commits/<id>.json
+    # Layout: <root>/data/write=<id>/<column>=<value>[/<sub_partition>=<v>]/part-*.parquet and
+    # <root>/_commits/<id>.json
 
     def _commit_dir(self) -> str:
         return f"{self.root}/_commits"
@@ -60,7 +64,8 @@ class PartitionStore:
         rows = df.select(*cols)
         if values:
             allowed = rows.where(F.col(self.column).isin(*[F.lit(v) for v in values]))
-            allowed.write.mode("errorifexists").partitionBy(self.column).parquet(data_path)
+            parts = [self.column, *([self.sub_partition] if self.sub_partition else [])]
+            allowed.write.mode("errorifexists").partitionBy(*parts).parquet(data_path)
         self._commit(write_id, values, extra or {})
         return write_id
 

@@ -37,12 +37,15 @@ FILE_STATS_SCHEMA = T.StructType([
 def landing_stores(spark: SparkSession, root: str) -> tuple[PartitionStore, PartitionStore, PartitionStore]:
     """Raw landed rows of both export tables, kept per micro-batch exactly as delivered.
 
-    The third store keeps each batch's per-file row counts and sheet-row range
-    (one row per file and batch), so later batches merge those small tables
-    instead of scanning every landed row again.
+    Rows are laid out by export day inside each batch, so a job reading a few
+    days prunes the folders of all others.  The third store keeps each batch's
+    per-file row counts and sheet-row range (one row per file and batch), so
+    later batches merge those small tables instead of scanning every landed
+    row again.
     """
     files = PartitionStore(spark, f"{root}/export_files", "batch_id", _with_batch(S.EXPORT_FILES_SCHEMA))
-    rows = PartitionStore(spark, f"{root}/order_snapshots", "batch_id", _with_batch(S.ORDER_SNAPSHOTS_SCHEMA))
+    rows = PartitionStore(spark, f"{root}/order_snapshots", "batch_id", _with_batch(S.ORDER_SNAPSHOTS_SCHEMA),
+                          sub_partition="snapshot_date")
     stats = PartitionStore(spark, f"{root}/file_stats", "batch_id", _with_batch(FILE_STATS_SCHEMA))
     return files, rows, stats
 
@@ -73,8 +76,11 @@ def land_batch(batch: DataFrame, batch_id: int, stores: tuple[PartitionStore, Pa
     rows_store.write(rows, [batch_id])
     stats = file_stats(rows_store.read([batch_id])).withColumn("batch_id", F.lit(batch_id))
     stats_store.write(stats, [batch_id])
-    touched = batch.select(F.coalesce(F.col("file.snapshot_date"), F.col("row.snapshot_date")).alias("d")).distinct()
-    return sorted(r["d"] for r in touched.collect() if r["d"] is not None)
+    # The days come from the batch's manifest rows and per-file stats, both one row per file.
+    touched = files_store.read([batch_id]).select("snapshot_date").unionByName(
+        stats_store.read([batch_id]).select("snapshot_date")
+    ).distinct()
+    return sorted(r["snapshot_date"] for r in touched.collect() if r["snapshot_date"] is not None)
 
 
 def landed_history(stores: tuple[PartitionStore, PartitionStore, PartitionStore]) -> ExportHistory:
