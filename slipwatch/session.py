@@ -56,10 +56,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    # spark.checkpoint.dir cannot change in a running session; the context's folder can.
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
