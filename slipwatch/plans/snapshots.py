@@ -142,9 +142,9 @@ def baseline_dates(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     return day_status(snapshot_files(files, snapshots)).select("snapshot_date", "complete", "baseline_date")
 
 
-# Small tables (one row per delivered file or per day) are broadcast up to this many rows;
-# beyond it they are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+# The chosen-file table (one row per delivered file, about 80 bytes each) is broadcast up to this
+# many rows, about 40 MB; beyond it the rows are joined with it by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
