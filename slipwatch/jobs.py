@@ -152,6 +152,10 @@ def rep_slip_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.rep_slip_trend(_hist(spark, tables_dir))
 
 
+def restated_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.restated_alerts(_hist(spark, tables_dir))
+
+
 # Digests and messages
 
 

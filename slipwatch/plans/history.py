@@ -212,3 +212,37 @@ def rep_slip_trend(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS, ac
         F.count(F.when(F.col("_slip") > 0, True)).alias("moved_later"),
         F.percentile_approx("_slip", 0.5, accuracy).alias("median_slip_days"),
     )
+
+
+RESTATED_COLUMNS = [
+    "run_date", "change", "pk", S.ORDER_NO, S.ITEM_NO, S.SALES_REP, S.PROMISED,
+    "scheduled_date_old", "scheduled_date_new", "offline_date_new",
+]
+
+
+def restated_alerts(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
+    """Alerts that redeliveries added or removed: each run as first delivered against the run as it stands.
+
+    The first view chooses, for every export file, the loaded copy received
+    first; the current view the copy received last.  Both views run the whole
+    comparison (completeness, baselines, diff and alert rule), so a truncated
+    first copy that left a day incomplete, or a later copy that changed rows,
+    shows up here.  An alert is *added* when the current view has it and the
+    first view has not (compared on run date, line key and the reported
+    values, nulls equal), *removed* the other way round.  Both sides are
+    anti joins on the same key, so the cost is two history-wide comparisons.
+    """
+    first = ExportHistory(hist.snapshots, hist.files, hist.stats, hist.window, pick="first")
+    keys = ["run_date", "pk", S.ORDER_NO, S.ITEM_NO, S.SALES_REP, S.PROMISED,
+            "scheduled_date_old", "scheduled_date_new", "offline_date_new"]
+
+    def alerts(h: ExportHistory) -> DataFrame:
+        return _alert_rows(h, lead_days).select(*keys)
+
+    now, then = alerts(hist), alerts(first)
+
+    def only_in(a: DataFrame, b: DataFrame, change: str) -> DataFrame:
+        cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+        return a.alias("a").join(b.alias("b"), cond, "left_anti").withColumn("change", F.lit(change))
+
+    return only_in(now, then, "added").unionByName(only_in(then, now, "removed")).select(*RESTATED_COLUMNS)

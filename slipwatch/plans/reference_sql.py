@@ -315,6 +315,25 @@ SELECT run_date, customer_no, count(*) AS alerted_lines,
 FROM exposed GROUP BY run_date, customer_no
 """
 
+# The same definitions with each export file's first loaded copy chosen instead of its last.
+FIRST_COPY_CTES = SNAPSHOT_CTES.replace("ORDER BY received_at DESC, file_id DESC", "ORDER BY received_at, file_id")
+
+_RESTATED_KEYS = ("run_date, pk, order_no, item_no, sales_rep, promised_date, scheduled_date_old, "
+                  "scheduled_date_new, offline_date_new")
+_SAME_ALERT = " AND ".join(f"x.{k} IS NOT DISTINCT FROM y.{k}" for k in _RESTATED_KEYS.split(", "))
+
+RESTATED_ALERTS_SQL = f"""
+WITH now_alerts AS ({SNAPSHOT_CTES} SELECT {_RESTATED_KEYS} FROM alerted),
+first_alerts AS ({FIRST_COPY_CTES} SELECT {_RESTATED_KEYS} FROM alerted)
+SELECT run_date, 'added' AS change, pk, order_no, item_no, sales_rep, promised_date, scheduled_date_old,
+       scheduled_date_new, offline_date_new
+FROM now_alerts x WHERE NOT EXISTS (SELECT 1 FROM first_alerts y WHERE {_SAME_ALERT})
+UNION ALL
+SELECT run_date, 'removed' AS change, pk, order_no, item_no, sales_rep, promised_date, scheduled_date_old,
+       scheduled_date_new, offline_date_new
+FROM first_alerts x WHERE NOT EXISTS (SELECT 1 FROM now_alerts y WHERE {_SAME_ALERT})
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every job whose result SQL can state exactly."""
@@ -342,4 +361,5 @@ def oracle_queries() -> dict[str, str]:
         "stream_snapshot_ingest": HISTORY_SQL,
         "advance_baseline": ADVANCE_BASELINE_SQL,
         "customer_exposure": CUSTOMER_EXPOSURE_SQL,
+        "restated_alerts": RESTATED_ALERTS_SQL,
     }

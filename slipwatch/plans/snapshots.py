@@ -36,10 +36,16 @@ def _date_filter(df: DataFrame, days: Iterable[date] | None, col: str = "snapsho
     return df.where(F.col(col).isin(*[F.lit(d) for d in days])) if days else df.where(F.lit(False))
 
 
-def file_copies(files: DataFrame, days: Iterable[date] | None = None) -> DataFrame:
-    """Per (snapshot_date, source_file): copies, failed copies and the chosen copy."""
+def file_copies(files: DataFrame, days: Iterable[date] | None = None, pick: str = "last") -> DataFrame:
+    """Per (snapshot_date, source_file): copies, failed copies and the chosen copy.
+
+    ``pick`` "last" chooses the loaded copy received last (the snapshot as it
+    stands); "first" the loaded copy received first (the snapshot as it was
+    when the file first arrived).
+    """
     loaded = F.col("status") == "loaded"
-    chosen = F.max(F.when(loaded, F.struct("received_at", "file_id", "declared_rows")))
+    candidate = F.when(loaded, F.struct("received_at", "file_id", "declared_rows"))
+    chosen = F.max(candidate) if pick == "last" else F.min(candidate)
     return (
         _date_filter(files, days)
         .groupBy("snapshot_date", "source_file")
@@ -82,7 +88,7 @@ def merge_file_stats(partial: DataFrame) -> DataFrame:
 
 
 def snapshot_files(files: DataFrame, snapshots: DataFrame, days: Iterable[date] | None = None,
-                   stats: DataFrame | None = None) -> DataFrame:
+                   stats: DataFrame | None = None, pick: str = "last") -> DataFrame:
     """One row per (snapshot_date, source_file) with its chosen copy, completeness and row offset.
 
     ``file_offset`` is the number of snapshot rows in earlier source files of
@@ -90,7 +96,7 @@ def snapshot_files(files: DataFrame, snapshots: DataFrame, days: Iterable[date]
     ``stats`` gives the per-file stats when they are kept already, so the rows
     need not be scanned for them.
     """
-    copies = file_copies(files, days)
+    copies = file_copies(files, days, pick)
     stats = file_stats(snapshots, days) if stats is None else _date_filter(stats, days)
     joined = copies.join(
         stats,
@@ -162,11 +168,14 @@ class ExportHistory:
     """
 
     def __init__(self, snapshots: DataFrame, files: DataFrame, stats: DataFrame | None = None,
-                 window: Iterable[date] | None = None):
+                 window: Iterable[date] | None = None, pick: str = "last"):
+        if pick not in ("last", "first"):
+            raise ValueError("pick is 'last' or 'first'")
         self.snapshots = snapshots
         self.files = files
         self.stats = stats
         self.window = None if window is None else sorted(set(window))
+        self.pick = pick
         self._file_table: DataFrame | None = None
         self._days: DataFrame | None = None
         self._day_rows: list | None = None
@@ -205,7 +214,7 @@ class ExportHistory:
     @property
     def file_table(self) -> DataFrame:
         if self._file_table is None:
-            self._file_table = cache(snapshot_files(self.files, self.snapshots, self.window, self.stats))
+            self._file_table = cache(snapshot_files(self.files, self.snapshots, self.window, self.stats, self.pick))
         return self._file_table
 
     @property
