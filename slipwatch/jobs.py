@@ -156,6 +156,10 @@ def restated_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.restated_alerts(_hist(spark, tables_dir))
 
 
+def chronic_slip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.chronic_slip_lines(_hist(spark, tables_dir))
+
+
 # Digests and messages
 
 

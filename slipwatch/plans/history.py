@@ -246,3 +246,26 @@ def restated_alerts(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) -
         return a.alias("a").join(b.alias("b"), cond, "left_anti").withColumn("change", F.lit(change))
 
     return only_in(now, then, "added").unionByName(only_in(then, now, "removed")).select(*RESTATED_COLUMNS)
+
+
+def chronic_slip_lines(hist: ExportHistory, min_days: int = 3, span_days: int = 14,
+                       lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
+    """Lines alerted on ``min_days`` or more run days within some ``span_days``-day window.
+
+    A line has at most one alert per run day, so the window per line key holds
+    one row per alerted day: bounded by the calendar, whatever the data size.
+    ``max_days_in_span`` is the most alert days in any window of ``span_days``
+    calendar days ending on an alert day.
+    """
+    days = _alert_rows(hist, lead_days).select(
+        "pk", "run_date", F.unix_date(F.col("run_date")).alias("_day"), S.SALES_REP, "new_pos"
+    )
+    span = Window.partitionBy("pk").orderBy("_day").rangeBetween(-(span_days - 1), 0)
+    counted = days.withColumn("_in_span", F.count(F.lit(1)).over(span))
+    return counted.groupBy("pk").agg(
+        F.count(F.lit(1)).alias("alert_days"),
+        F.max("_in_span").alias("max_days_in_span"),
+        F.min("run_date").alias("first_alert"),
+        F.max("run_date").alias("last_alert"),
+        F.max_by(S.SALES_REP, F.struct("run_date", "new_pos")).alias(S.SALES_REP),
+    ).where(F.col("max_days_in_span") >= min_days)

@@ -334,6 +334,17 @@ SELECT run_date, 'removed' AS change, pk, order_no, item_no, sales_rep, promised
 FROM first_alerts x WHERE NOT EXISTS (SELECT 1 FROM now_alerts y WHERE {_SAME_ALERT})
 """
 
+CHRONIC_SLIP_LINES_SQL = SNAPSHOT_CTES + """
+, spans AS (
+  SELECT pk, run_date, sales_rep, new_pos,
+         count(*) OVER (PARTITION BY pk ORDER BY run_date
+                        RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND CURRENT ROW) AS in_span
+  FROM alerted)
+SELECT pk, count(*) AS alert_days, max(in_span) AS max_days_in_span, min(run_date) AS first_alert,
+       max(run_date) AS last_alert, arg_max(sales_rep, (run_date, new_pos)) AS sales_rep
+FROM spans GROUP BY pk HAVING max(in_span) >= 3
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every job whose result SQL can state exactly."""
@@ -362,4 +373,5 @@ def oracle_queries() -> dict[str, str]:
         "advance_baseline": ADVANCE_BASELINE_SQL,
         "customer_exposure": CUSTOMER_EXPOSURE_SQL,
         "restated_alerts": RESTATED_ALERTS_SQL,
+        "chronic_slip_lines": CHRONIC_SLIP_LINES_SQL,
     }
