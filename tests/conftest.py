@@ -18,6 +18,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -29,6 +30,15 @@ def spark() -> SparkSession:
     yield session
 
 
+@pytest.fixture(autouse=True)
+def release_caches():
+    """Unpersist what each test's jobs cached, so one session can run the whole suite."""
+    yield
+    from slipwatch.session import release_cached
+
+    release_cached()
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
