@@ -160,6 +160,10 @@ def chronic_slip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.chronic_slip_lines(_hist(spark, tables_dir))
 
 
+def alert_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.alert_aging(_hist(spark, tables_dir))
+
+
 # Digests and messages
 
 

@@ -269,3 +269,33 @@ def chronic_slip_lines(hist: ExportHistory, min_days: int = 3, span_days: int =
         F.max("run_date").alias("last_alert"),
         F.max_by(S.SALES_REP, F.struct("run_date", "new_pos")).alias(S.SALES_REP),
     ).where(F.col("max_days_in_span") >= min_days)
+
+
+# Order age buckets, in days from the order date to the run date: (label, largest age in the bucket).
+AGE_BUCKETS = [("0-7", 7), ("8-14", 14), ("15-30", 30)]
+OLDEST_BUCKET = "31+"
+
+
+def alert_aging(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
+    """Per run day and order-age bucket: alerted lines, how many are already past the promised date,
+    the fewest days left to a promised date and the oldest order date, to put the oldest promises first.
+
+    Age is whole days from the order date to the run date (``unknown`` without an
+    order date); days to promise are whole days from the run date to the
+    promised date, negative once it has passed.  One map-side-combined
+    aggregate over the alerts.
+    """
+    alerts = _alert_rows(hist, lead_days)
+    age = F.datediff(F.col("run_date"), F.to_date(S.ORDER_DATE))
+    bucket = F.when(age.isNull(), F.lit("unknown"))
+    for label, top in AGE_BUCKETS:
+        bucket = bucket.when(age <= top, F.lit(label))
+    bucket = bucket.otherwise(F.lit(OLDEST_BUCKET))
+    to_promise = F.datediff(F.to_date(S.PROMISED), F.col("run_date"))
+    past = F.col(S.PROMISED) < F.col("run_date").cast("timestamp_ntz")
+    return alerts.groupBy("run_date", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("alerted_lines"),
+        F.count(F.when(past, True)).alias("past_promise"),
+        F.min(to_promise).alias("min_days_to_promise"),
+        F.min(S.ORDER_DATE).alias("oldest_order_date"),
+    )

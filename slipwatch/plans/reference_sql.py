@@ -345,6 +345,21 @@ SELECT pk, count(*) AS alert_days, max(in_span) AS max_days_in_span, min(run_dat
 FROM spans GROUP BY pk HAVING max(in_span) >= 3
 """
 
+ALERT_AGING_SQL = SNAPSHOT_CTES + """
+, aged AS (
+  SELECT run_date, order_date, promised_date,
+         date_diff('day', CAST(order_date AS DATE), run_date) AS age,
+         date_diff('day', run_date, CAST(promised_date AS DATE)) AS to_promise
+  FROM alerted)
+SELECT run_date,
+       CASE WHEN age IS NULL THEN 'unknown' WHEN age <= 7 THEN '0-7' WHEN age <= 14 THEN '8-14'
+            WHEN age <= 30 THEN '15-30' ELSE '31+' END AS age_bucket,
+       count(*) AS alerted_lines,
+       count(*) FILTER (WHERE promised_date < CAST(run_date AS TIMESTAMP)) AS past_promise,
+       min(to_promise) AS min_days_to_promise, min(order_date) AS oldest_order_date
+FROM aged GROUP BY ALL
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for every job whose result SQL can state exactly."""
@@ -374,4 +389,5 @@ def oracle_queries() -> dict[str, str]:
         "customer_exposure": CUSTOMER_EXPOSURE_SQL,
         "restated_alerts": RESTATED_ALERTS_SQL,
         "chronic_slip_lines": CHRONIC_SLIP_LINES_SQL,
+        "alert_aging": ALERT_AGING_SQL,
     }
