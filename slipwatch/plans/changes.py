@@ -124,6 +124,24 @@ def alerts_from_changes(changes: DataFrame, lead_days: int = S.DEFAULT_LEAD_DAYS
 ALERT_COLUMNS = ["row_no", *S.REPORT_COLUMNS]
 
 
+def report_columns(df: DataFrame) -> DataFrame:
+    """The report's columns in report order: salesperson, order date, order, item, promised date,
+    old and new schedule, new offline date, led by ``row_no`` (and ``run_date``) when present."""
+    lead = [c for c in ("run_date", "row_no") if c in df.columns]
+    return df.select(*lead, *S.REPORT_COLUMNS)
+
+
+def label_columns(df: DataFrame, labels: dict[str, str] = S.REPORT_LABELS) -> DataFrame:
+    """Rename the report columns to their reader-facing labels (other columns keep their names)."""
+    return df.withColumnsRenamed({k: v for k, v in labels.items() if k in df.columns})
+
+
+def sort_report(df: DataFrame) -> DataFrame:
+    """The report in reading order: by run date when present, then row number."""
+    lead = [F.col("run_date").asc()] if "run_date" in df.columns else []
+    return df.orderBy(*lead, F.col("row_no").asc())
+
+
 def snapshot_changes(hist: ExportHistory, run_date: date) -> DataFrame:
     """Lines modified between the run day's snapshot and its baseline, old and new tracked dates side by side."""
     return changes_for_runs(hist, [run_date]).drop("run_date")
@@ -132,7 +150,7 @@ def snapshot_changes(hist: ExportHistory, run_date: date) -> DataFrame:
 def delivery_alerts(hist: ExportHistory, run_date: date, lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
     """The report: rescheduled lines at risk of late delivery, numbered by salesperson and order."""
     alerts = alerts_from_changes(changes_for_runs(hist, [run_date]), lead_days, by=["run_date"])
-    return alerts.select(*ALERT_COLUMNS)
+    return report_columns(alerts.drop("run_date"))
 
 
 def added_and_removed_lines(hist: ExportHistory, run_date: date) -> DataFrame:

@@ -66,6 +66,15 @@ def rep_digests(alerts: DataFrame, run_date: date | None = None, page_size: int
     return _render(_pages(ranked, "_k", page_size), labels)
 
 
+def notification_gate(digests: DataFrame, audiences: DataFrame) -> DataFrame:
+    """The audiences that get a message: those with at least one digest page (no alert, no message).
+
+    A semi join, so nothing is counted on the driver.  ``compose_messages``
+    applies the same gate through its inner join with the digests.
+    """
+    return audiences.join(digests.select("audience"), "audience", "left_semi")
+
+
 def compose_messages(digests: DataFrame, recipients: DataFrame, title: str = S.MESSAGE_TITLE,
                      intro: str = S.MESSAGE_INTRO) -> DataFrame:
     """One message per page whose audience has a recipients row with a non-null list.

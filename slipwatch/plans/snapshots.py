@@ -320,6 +320,18 @@ def snapshot_rows(
     return ExportHistory(snapshots, files).rows(days, columns)
 
 
+def snapshot_pair(hist: ExportHistory, run_date: date,
+                  columns: Sequence[str] = S.VALUE_COLUMNS) -> tuple[DataFrame, DataFrame] | None:
+    """The baseline and current snapshot rows of a run (each with ``row_pos``), or None without a baseline.
+
+    Only the two days are scanned: the day filter reaches the Parquet reader.
+    """
+    baseline = hist.baseline_of(run_date)
+    if baseline is None:
+        return None
+    return hist.rows([baseline], columns), hist.rows([run_date], columns)
+
+
 def snapshot_of_day(hist: ExportHistory, day: date) -> DataFrame:
     """Rows that make up one export day's snapshot, in export order, and whether the day is complete."""
     rows = hist.rows([day])

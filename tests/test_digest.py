@@ -128,3 +128,26 @@ def test_recipient_lists_split_on_comma_space_only(spark):
                    ([" A@Example.com", "a@example.com", ""],)]
     headers = [r.h for r in df.select(to_header(parse_recipients(F.col("r"))).alias("h")).collect()]
     assert headers[1] == "a@example.com,b@example.com"
+
+
+def test_report_operators_and_gate(spark, data_root):
+    from slipwatch.plans.changes import label_columns, report_columns, sort_report
+    from slipwatch.plans.snapshots import snapshot_pair
+
+    t = Tables(f"{data_root}/sf0.001")
+    hist = ExportHistory.recent(t.order_snapshots(spark), t.export_files(spark))
+    run = hist.latest_run_date()
+    alerts = alerts_for_runs(hist, [run])
+    n = alerts.count()
+    ordered = sort_report(report_columns(alerts))
+    assert [r.row_no for r in ordered.collect()] == list(range(1, n + 1))
+    assert label_columns(ordered).columns == ["run_date", "row_no", *S.REPORT_LABELS.values()]
+    # Made-up audiences and addresses on an example domain, for the test only.
+    audiences = spark.createDataFrame([("all", "x@example.com", "y@example.com"),
+                                       ("R999", "x@example.com", "z@example.com")], S.RECIPIENTS_SCHEMA)
+    gated = {r.audience for r in D.notification_gate(D.render_digest(alerts), audiences).collect()}
+    assert gated == ({"all"} if n else set())
+    old, new = snapshot_pair(hist, run)
+    assert old.count() > 0 and new.count() > 0
+    first = hist.window[0]
+    assert (snapshot_pair(hist, first) is None) == (hist.baseline_of(first) is None)
