@@ -50,3 +50,12 @@ def test_window_without_any_run_covers_every_day(spark):
     recent = ExportHistory.recent(snaps, files, first_window=2)
     assert recent.latest_run_date() is None
     assert len(recent.window) == 12
+
+
+def test_window_until_a_past_day_finds_that_days_run(spark):
+    snaps, files = _tables(spark, incomplete_tail=0)
+    until = dt.date(2023, 1, 6)
+    recent = ExportHistory.recent(snaps, files, until=until, first_window=2)
+    assert recent.latest_run_date() == until
+    assert recent.baseline_of(until) == dt.date(2023, 1, 5)
+    assert max(recent.window) == until
