@@ -17,7 +17,7 @@ from slipwatch.llm.decontamination import PLAIN
 from slipwatch.llm.words import split_words
 
 #: Texts that the classifier is fitted on, at most; drawn by a hash of their ids.
-SAMPLE_DOCS = 20_000
+SAMPLE_DOCS = 12_000
 BINS = 1 << 18
 #: Words in fewer labelled texts than this have no weight.
 LEAST_TEXTS = 4
@@ -35,19 +35,23 @@ IDENTITY_TERMS = """
 """.split()
 
 
-def toxicity_scorer(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS):
+def toxicity_scorer(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS):
     """A function from a text column to the chance (0 to 1) that a text is toxic.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows with a null label are ignored and a null text
-    counts as empty.  At most ``sample_docs`` rows are fitted.  Without labels every score is 0.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some of ``docs``.  At most ``sample_docs`` labels of documents that are
+    not held out are fitted; null labels are ignored and a null text counts as empty.  Without any toxic
+    label every score is 0.  Of rows that share an id and a label, one is fitted.
     """
+    sample = labels.select("doc_id", "toxic").where("toxic is not null").where(~held_out()).distinct().orderBy(
+        F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_docs)
     rows = (
-        labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), "toxic", "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"), "toxic").limit(sample_docs)
-        .select("toxic", F.arrow_udf(_packed_counts, "binary")("text").alias("counts")).toPandas()
+        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+        .select("doc_id", "toxic", F.arrow_udf(_packed_counts, "binary")(F.coalesce("text", F.lit(""))).alias("counts"))
+        .groupBy("doc_id", "toxic").agg(F.min("counts").alias("counts")).orderBy("doc_id", "toxic")
+        .select("toxic", "counts").toPandas()
     )
     weights = _fit([np.frombuffer(c, np.uint32).reshape(2, -1) for c in rows["counts"]], rows["toxic"].to_numpy(float))
-    shared = labelled.sparkSession.sparkContext.broadcast(weights)
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def score(texts: pa.Array) -> pa.Array:
         found = np.zeros(len(texts))
@@ -74,7 +78,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Returns one row per row of ``docs``: ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.5).
     """
-    score = _scorer(docs, labels)
+    score = toxicity_scorer(docs, labels)
     return docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -84,7 +88,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame) ->
 
     ``labelled_docs`` holds the texts that ``labels`` speaks of.
     """
-    return docs.where(_scorer(labelled_docs, labels)("text") < 0.5)
+    return docs.where(toxicity_scorer(labelled_docs, labels)("text") < 0.5)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,11 +97,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
-def _scorer(docs: DataFrame, labels: DataFrame):
-    labels = labels.select("doc_id", "toxic").where("toxic is not null").distinct()
-    return toxicity_scorer(docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id"))
-
-
 def _bins(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(BINS - 1)).astype(np.int64)
 
@@ -126,10 +125,9 @@ def _fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 100) -> tuple
     toxic, clean = labels.sum(), len(labels) - labels.sum()
     if not toxic:
         return np.zeros(BINS), -np.inf
-    sizes = np.array([t.shape[1] for t in texts])
-    row = np.repeat(np.arange(len(texts)), sizes)
-    bins, counts = (np.concatenate([t[i] for t in texts]).astype(np.int64) for i in (0, 1))
-    x = _strength(counts, np.bincount(row, counts, len(texts))[row])
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), [t.shape[1] for t in texts])
+    bins, counts = np.concatenate(texts, axis=1)
+    x = _strength(counts, np.array([t[1].sum() for t in texts])[row]).astype(np.float32)
     in_toxic, in_all = np.bincount(bins, labels[row], BINS), np.bincount(bins, minlength=BINS)
     share = toxic / len(labels)
     odds = np.log((in_toxic + share / 2) / (toxic + 0.5) * (clean + 0.5) / (in_all - in_toxic + (1 - share) / 2 + 1e-9))
@@ -138,8 +136,8 @@ def _fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 100) -> tuple
     row, x = row[keep], x[keep]
     used, at = np.unique(bins[keep], return_inverse=True)
     odds = odds[used]
+    swaps = _swap_slope(used, at, x, len(texts))
     x *= odds[at]
-    swaps = _swap_slope(used, at, x / np.where(odds[at] == 0, 1, odds[at]), len(texts))
     w = np.append(np.ones(len(used)), np.log((toxic + 0.5) / (clean + 0.5)))
     mean, square = np.zeros(len(w)), np.zeros(len(w))
     for step in range(1, steps + 1):
