@@ -117,7 +117,8 @@ def _strength(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _chance(z: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-z))
 
 
 def _fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 100) -> tuple[np.ndarray, float]:
