@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipwatch.session import new_work_dir
+
 #: Lines that are both shorter must be equal.
 EDIT_WORDS = 8
 
@@ -18,19 +20,22 @@ EDIT_WORDS = 8
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of each document that repeat an earlier one.
 
-    Earlier means a smaller doc_id, or the same one and a smaller line number.  Lines are compared without outer
-    and double white space, and blank lines never repeat.  Returns one row per row of ``docs``: ``doc_id``, ``n_lines``,
+    Earlier means a smaller doc_id, or the same one and a smaller line number.  Words are parted by single spaces,
+    outer white space does not count, and blank lines never repeat.  Returns one row per row of ``docs``: ``doc_id``, ``n_lines``,
     ``n_removed`` and ``removed`` (line numbers from 0, in order).  A null text has no lines.  Rows with the same
     doc_id and text get the same result.
     """
     rows = docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"), F.split("text", "\n").alias("lines"))
-    line = F.trim(F.regexp_replace("line", r"[\x20\x09-\x0D]+", " "))
-    places = rows.select("doc_id", "digest", F.posexplode("lines").alias("no", "line")).withColumn("line", line).where("line != ''")
+    places = rows.select("doc_id", "digest", F.posexplode("lines").alias("no", "line"))
+    places = places.withColumn("line", F.trim("line", F.lit(" \t\r"))).where("line != ''")
     places = places.select("digest", F.struct("doc_id", "no").alias("place"), F.unhex(F.md5("line")).alias("id"), "line")
     lines = places.groupBy("id").agg(F.min("place").alias("place"), F.max("place").alias("last"), F.first("line").alias("line"))
+    folder = new_work_dir(docs.sparkSession, "lines")
+    lines.write.parquet(f"{folder}/distinct")
+    lines = docs.sparkSession.read.parquet(f"{folder}/distinct")
     near = _earliest_near(lines)
     # Only lines that occur again or have an earlier neighbour can be removed anywhere.
-    first = lines.select("id", "place", "last").join(near, "id", "left").select(
+    first = lines.select("id", "place", "last").join(near, "place", "left").select(
         "id", F.least("place", F.coalesce("near", "place")).alias("first"), "last").where("last > first").select("id", "first")
     gone = places.select("digest", "place", "id").join(first, "id").where("place > first").groupBy(
         F.col("place.doc_id").alias("at"), "digest").agg(F.array_sort(F.collect_set("place.no")).alias("removed"))
@@ -51,7 +56,7 @@ def _words(line: str, count: Column, start: bool = True) -> Column:
 
 
 def _earliest_near(lines: DataFrame) -> DataFrame:
-    """``id`` and ``near``: the earliest place of a line within one edit, for lines that may have one.
+    """``place`` and ``near``: the earliest place of a line within one edit, for lines that may have one.
 
     Of two such lines, the part before or the part after the middle is equal.  So lines first meet by their
     halves, and only those that meet take a word out of the other half.
@@ -76,7 +81,7 @@ def _earliest_near(lines: DataFrame) -> DataFrame:
     replaced = F.when((F.col("n") >= EDIT_WORDS) & (F.col("i") >= 0), F.xxhash64("i", rest))
     added = F.when(F.col("i") < 0, F.xxhash64(F.lit(-1), "line")).otherwise(F.xxhash64(F.lit(-1), rest))
     key = F.array(F.struct(replaced.alias("key"), F.lit(False).alias("cut")), F.struct(added.alias("key"), (F.col("i") >= 0).alias("cut")))
-    keys = met.select("id", "place", F.explode(key).alias("key")).select("id", "place", "key.*").where("key is not null")
+    keys = met.select("place", F.explode(key).alias("key")).select("place", "key.*").where("key is not null")
     # Two lines that both lost a word may differ in two places, so a cut line looks for whole ones only.
     first = keys.groupBy("key").agg(F.min("place").alias("any"), F.min(F.when(~F.col("cut"), F.col("place"))).alias("whole"))
-    return keys.join(first, "key").groupBy("id").agg(F.min(F.when(F.col("cut"), F.col("whole")).otherwise(F.col("any"))).alias("near"))
+    return keys.join(first, "key").groupBy("place").agg(F.min(F.when(F.col("cut"), F.col("whole")).otherwise(F.col("any"))).alias("near"))

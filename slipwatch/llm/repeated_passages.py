@@ -35,11 +35,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     digest = F.unhex(F.md5("text"))
     texts = docs.where("text is not null").select(digest.alias("digest"), "text").groupBy("digest").agg(
         F.first("text").alias("text"), (F.count("*") > 1).alias("copied"))
-    runs = texts.select("digest", "text").mapInArrow(
+    # Every step below takes all columns of ``texts``, so that one shuffle of the texts serves them all.
+    runs = texts.mapInArrow(
         lambda batches: _runs(batches, window), "anchor bigint, digest binary, first int, words int, times int")
     shared = runs.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
     wanted = runs.join(shared, "anchor").groupBy("digest").agg(F.collect_list(F.struct("first", "words", "anchor")).alias("runs"))
-    segments = texts.select("digest", "text").join(wanted, "digest").mapInArrow(
+    segments = texts.join(wanted, "digest").mapInArrow(
         _segments, "anchor bigint, digest binary, first int, segment string")
     repeats = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _repeats(batches, window), "digest binary, first int, last int")

@@ -199,7 +199,7 @@ def test_lines_equal_brute_force(spark):
         changed[at : at + 1] = rng.choice([[], ["new"], ["new", changed[at]]])
         lines.append(changed)
     rng.shuffle(lines)
-    texts = ["\n".join(" ".join(x) for x in lines[i : i + 6]) for i in range(0, len(lines), 6)] + [None, "", "\n \n", "w1  w2\nw1 w2 "]
+    texts = ["\n".join(" ".join(x) for x in lines[i : i + 6]) for i in range(0, len(lines), 6)] + [None, "", "\n \n", " w1 w2\nw1 w2 "]
 
     def same(a, b):
         if a == b:
