@@ -18,6 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slipwatch.functions.times import micros_between
 from slipwatch import schema as S
 from slipwatch.operators.dedup import POS
 from slipwatch.operators.numbering import number_rows
@@ -42,11 +43,6 @@ def report_order() -> list[F.Column]:
     ]
 
 
-def micros_between(start: str, end: str) -> F.Column:
-    """Microseconds from ``start`` to ``end`` for timestamps without zone (no time-zone shifts)."""
-    return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})")
-
-
 @dataclass
 class Comparison:
     """The stacked rows of a set of runs and the tables they were derived from."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipwatch import schema as S
@@ -85,8 +85,9 @@ def compose_messages(digests: DataFrame, recipients: DataFrame, title: str = S.M
     usable = recipients.where(F.col("recipients").isNotNull()).select(
         "audience", "sender", parse_recipients(F.col("recipients")).alias("recipients")
     )
-    per_audience = Window.partitionBy("run_date", "audience")
-    with_total = digests.withColumn("n_alerts", F.sum("n_rows").over(per_audience).cast("long"))
+    # Counted apart from the pages, so that no HTML is shuffled.
+    totals = digests.groupBy("run_date", "audience").agg(F.sum("n_rows").cast("long").alias("n_alerts"))
+    with_total = digests.join(totals, ["run_date", "audience"])
     joined = with_total.join(F.broadcast(usable), "audience")
     return joined.select(
         F.col("run_date").cast("date").alias("run_date"),

@@ -22,6 +22,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slipwatch.functions.times import micros_between
 from slipwatch import schema as S
 from slipwatch.session import cache
 
@@ -385,8 +386,7 @@ def late_deliveries(files: DataFrame, grace_hours: float = 24.0) -> DataFrame:
     received before this delivery.  It is computed from the first receipt of
     each day (one row per day), so it never compares deliveries pairwise.
     """
-    hours = (F.unix_micros(F.col("received_at").cast("timestamp")) -
-             F.unix_micros(F.col("exported_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = micros_between("exported_at", "received_at") / F.lit(3_600_000_000.0)
     late = files.withColumn("hours_late", hours).where(F.col("hours_late") > F.lit(float(grace_hours)))
     first_receipt = files.groupBy("snapshot_date").agg(F.min("received_at").alias("first_received"))
     cond = (F.col("d.snapshot_date") > F.col("l.snapshot_date")) & (F.col("d.first_received") < F.col("l.received_at"))
@@ -402,7 +402,7 @@ def late_deliveries(files: DataFrame, grace_hours: float = 24.0) -> DataFrame:
     )
 
 
-def approx_open_lines(hist: ExportHistory, rsd: float = 0.01) -> DataFrame:
+def approx_open_lines(hist: ExportHistory, rsd: float = 0.005) -> DataFrame:
     """Per export day: an estimate of distinct (order_no, item_no) keys and the exact row count.
 
     HyperLogLog++ sketches merge on the map side, so the estimate costs one

@@ -37,8 +37,10 @@ def workbook_pair_alerts(files: DataFrame, old_path: str, new_path: str, sheet:
             raise WorkbookError(f"{p}: not in the file listing")
         if status[p]["kind"] == "error":
             raise WorkbookError(f"{p}: {status[p]['reason']}")
-    rows = records.where(F.col("kind") == "row")
-    side = F.when(F.col("path") == new_path, F.lit(1)).otherwise(F.lit(0))
+    # A workbook compared with itself stands on both sides.
+    sides = F.array_compact(F.array(F.when(F.col("path") == old_path, 0), F.when(F.col("path") == new_path, 1)))
+    rows = records.where(F.col("kind") == "row").withColumn("side", F.explode(sides))
+    side = F.col("side")
     stacked = rows.select(
         F.lit(None).cast("date").alias("run_date"),
         side.alias("side"),

@@ -62,8 +62,15 @@ class PartitionStore:
         data_path = f"{self.root}/data/write={write_id}"
         cols = [f.name for f in self.schema.fields]
         rows = df.select(*cols)
-        if values:
-            allowed = rows.where(F.col(self.column).isin(*[F.lit(v) for v in values]))
+        if not values:
+            if rows.take(1):
+                raise ValueError(f"rows to write, but no {self.column} named")
+        else:
+            named = F.col(self.column).isin(*[F.lit(v) for v in values])
+            stray = F.raise_error(F.concat(F.lit(f"row outside the named values of {self.column}: "),
+                                           F.coalesce(F.col(self.column).cast("string"), F.lit("null"))))
+            allowed = rows.withColumn(self.column, F.when(named, F.col(self.column)).otherwise(
+                stray.cast(self.schema[self.column].dataType)))
             parts = [self.column, *([self.sub_partition] if self.sub_partition else [])]
             allowed.write.mode("errorifexists").partitionBy(*parts).parquet(data_path)
         self._commit(write_id, values, extra or {})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import snapshot_tables
+from builders import snapshot_tables
 from pyspark.sql import functions as F
 
 from slipwatch.plans import changes as C

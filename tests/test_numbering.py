@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from slipwatch.operators.numbering import number_rows
+from slipwatch.session import release_cached
 
 
 def test_numbers_match_sorted_order_under_skew(spark):
@@ -30,3 +31,10 @@ def test_numbers_match_sorted_order_under_skew(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "rep string, pos long")
     assert number_rows(df, ["pos"]).count() == 0
+
+
+def test_numbers_hold_when_caches_are_released_before_the_action(spark):
+    df = spark.range(300_000).selectExpr("hash(id) % 1000 as rep", "id as pos", "cast(id as string) as other").repartition(6)
+    out = number_rows(df, ["rep", "pos"]).select("other", "row_no")
+    release_cached()
+    assert out.agg(F.count("*"), F.countDistinct("row_no"), F.min("row_no"), F.max("row_no")).first()[:] == (300_000, 300_000, 1, 300_000)

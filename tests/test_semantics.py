@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import snapshot_tables, ts
+from builders import snapshot_tables, ts
 
 from slipwatch.plans import changes as C
 from slipwatch.plans.snapshots import ExportHistory

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import types as T
 
 from slipwatch.sources.store import PartitionStore
@@ -31,10 +32,13 @@ def test_latest_write_wins_and_others_are_untouched(spark, scratch):
     assert store.values() == [A, B, C]
 
 
-def test_rows_outside_the_named_values_are_not_written(spark, scratch):
+@pytest.mark.parametrize("stray", [B, None])
+@pytest.mark.parametrize("named", [[A], []])
+def test_rows_outside_the_named_values_are_an_error(spark, scratch, stray, named):
     store = PartitionStore(spark, f"{scratch}/box", "d", SCHEMA)
-    store.write(spark.createDataFrame([(A, "a"), (B, "b")], SCHEMA), [A])
-    assert _rows(store) == [(A, "a")]
+    with pytest.raises(Exception, match="named"):
+        store.write(spark.createDataFrame([(A, "a"), (stray, "b")], SCHEMA), named)
+    assert _rows(store) == []
 
 
 def test_empty_store_reads_empty_with_schema(spark, scratch):

@@ -9,6 +9,7 @@ from xml.sax.saxutils import escape
 
 from pyspark.sql import functions as F
 
+from slipwatch.sources.workbooks import decode_workbook
 from slipwatch import schema as S
 from slipwatch.plans.workbook_alerts import WorkbookError, workbook_pair_alerts
 from slipwatch.sources import workbooks as W
@@ -173,3 +174,15 @@ def test_given_workbooks_decode(spark, data_root):
         assert per_file.get(h.path, 0) == h.data_rows
     assert rows.where(F.col("sheet_row") <= 1).count() == 0
     assert set(rows.columns) == {"path", "sheet_row", *S.VALUE_COLUMNS}
+
+
+def test_damaged_sheets_and_numbers_that_are_no_dates():
+    """Bytes of the archive are overwritten on purpose: no damage may raise, and a date cell of 20240301 is null."""
+    header = ["OEB01", "OEB03", "OEB15", "OEB16", "OEA02", "OEA14", "TC_SFA104"]
+    content = make_workbook([("Sheet1", [header, ["A1", 1, 20240301, 45352, 45352, "R1", 45352]])])
+    rows = [r for r in decode_workbook("a.xlsx", content) if r["kind"] == "row"]
+    assert len(rows) == 1 and rows[0]["promised_date"] is None and rows[0]["scheduled_date"] is not None
+    for at in range(0, len(content), 7):
+        damaged = bytearray(content)
+        damaged[at] ^= 0x5A
+        assert list(decode_workbook("a.xlsx", bytes(damaged)))
