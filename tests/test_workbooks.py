@@ -178,8 +178,7 @@ def test_given_workbooks_decode(spark, data_root):
 
 def test_damaged_sheets_and_numbers_that_are_no_dates():
     """Bytes of the archive are overwritten on purpose: no damage may raise, and a date cell of 20240301 is null."""
-    header = ["OEB01", "OEB03", "OEB15", "OEB16", "OEA02", "OEA14", "TC_SFA104"]
-    content = make_workbook([("Sheet1", [header, ["A1", 1, 20240301, 45352, 45352, "R1", 45352]])])
+    content = make_workbook([("orders", [(1, {0: "OEB01", 1: "OEB15", 2: "OEB16"}), (2, {0: "A1", 1: 20240301, 2: 45352})])])
     rows = [r for r in decode_workbook("a.xlsx", content) if r["kind"] == "row"]
     assert len(rows) == 1 and rows[0]["promised_date"] is None and rows[0]["scheduled_date"] is not None
     for at in range(0, len(content), 7):
