@@ -30,7 +30,8 @@ NOTICES = {
 LEAST_SHARE = 0.8
 #: Diagonals at most so far apart belong to one notice.
 DRIFT = 2
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What parts the words of a lower-case text; splitting there is far quicker than matching each word.
+_BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
@@ -49,7 +50,7 @@ def license_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices:
         "template int, at int, pair string, pairs int, label string, exact boolean",
     ).withColumn("hash", F.xxhash64(F.split("pair", " ")[0], F.split("pair", " ")[1])).drop("pair")
 
-    words = docs.where("text is not null").select(digest, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)).alias("words"))
+    words = docs.where("text is not null").select(digest, F.array_remove(F.split(F.lower("text"), _BETWEEN), "").alias("words"))
     pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
     # The templates are a fixed list, so they are small enough for every task.
     votes = words.select("digest", F.posexplode(pairs).alias("place", "hash")).join(F.broadcast(templates), "hash")
