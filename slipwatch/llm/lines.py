@@ -29,13 +29,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     places = rows.select("doc_id", "digest", F.posexplode("lines").alias("no", "line"))
     places = places.withColumn("line", F.trim("line", F.lit(" \t\r"))).where("line != ''")
     places = places.select("digest", F.struct("doc_id", "no").alias("place"), F.unhex(F.md5("line")).alias("id"), "line")
-    lines = places.groupBy("id").agg(F.min("place").alias("place"), F.max("place").alias("last"), F.first("line").alias("line"))
-    folder = new_work_dir(docs.sparkSession, "lines")
-    lines.write.parquet(f"{folder}/distinct")
-    lines = docs.sparkSession.read.parquet(f"{folder}/distinct")
-    near = _earliest_near(lines)
+    lines = places.groupBy("id").agg(F.min("place").alias("place"), F.max("place").alias("last"))
     # Only lines that occur again or have an earlier neighbour can be removed anywhere.
-    first = lines.select("id", "place", "last").join(near, "place", "left").select(
+    first = lines.join(_earliest_near(places), "id", "left").select(
         "id", F.least("place", F.coalesce("near", "place")).alias("first"), "last").where("last > first").select("id", "first")
     gone = places.select("digest", "place", "id").join(first, "id").where("place > first").groupBy(
         F.col("place.doc_id").alias("at"), "digest").agg(F.array_sort(F.collect_set("place.no")).alias("removed"))
@@ -55,33 +51,46 @@ def _words(line: str, count: Column, start: bool = True) -> Column:
     return F.call_function("substring_index", F.col(line), F.lit(" "), count if start else -count)
 
 
-def _earliest_near(lines: DataFrame) -> DataFrame:
-    """``place`` and ``near``: the earliest place of a line within one edit, for lines that may have one.
+def _earliest_near(places: DataFrame) -> DataFrame:
+    """``id`` and ``near``: the earliest place of a line within one edit, for lines that may have one.
 
-    Of two such lines, the part before or the part after the middle is equal.  So lines first meet by their
-    halves, and only those that meet take a word out of the other half.
+    Lines first meet outside the place of the edit: by one half, then by all but a short span of the other half.
+    Only those that meet take out each word of such a span, so a line of n words makes about the root of n keys.
+    Texts stay where they are until a line has met another one.
     """
-    lines = lines.select("id", "place", "line", (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("n"))
-    lines = lines.where(F.col("n") >= EDIT_WORDS - 1)
+    spark, folder = places.sparkSession, new_work_dir(places.sparkSession, "lines")
+    lines = places.select(
+        F.xxhash64("line").alias("code"), "id", "place", "line",
+        (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("n")).where(F.col("n") >= EDIT_WORDS - 1)
     # A line stands for itself and for a line one word shorter; ``m`` is the length of the shorter one.
-    half = F.expr("m div 2")
-    kinds = F.array(*[F.struct(F.lit(side).alias("side"), (F.col("n") - less).alias("m")) for side in ("start", "end") for less in (0, 1)])
-    halves = lines.withColumn("kind", F.explode(kinds)).select("id", "place", "line", "n", "kind.*").where(F.col("m") >= EDIT_WORDS - 1)
-    halves = halves.withColumn("half", F.when(F.col("side") == "start", F.xxhash64("side", "m", _words("line", half))).otherwise(
-        F.xxhash64("side", "m", _words("line", F.col("m") - half, False))))
-    meets = halves.select("id", "side", "m", "half", "n")
-    shared = meets.groupBy("half").agg((F.min("id") != F.max("id")).alias("more")).where("more").select("half")
-    sides = meets.join(shared, "half").groupBy("id").agg(F.collect_set("side").alias("sides"))
-    left_out = F.expr(
-        "filter(sequence(0, n - 1), i -> (array_contains(sides, 'start') and i >= (n - 1) div 2) or (array_contains(sides, 'end') and i <= n div 2 + 1))")
-    met = lines.join(sides, "id").select("id", "place", "line", "n", F.explode(F.concat(F.array(F.lit(-1)), left_out)).alias("i"))
+    whole = lines.withColumn("m", F.explode(F.array("n", F.expr("n - 1")))).where(F.col("m") >= EDIT_WORDS - 1)
+    halves = _meeting_spans(whole.withColumns({"start": F.lit(0), "end": F.col("m"), "step": F.expr("(m + 1) div 2")}))
+    halves.distinct().write.parquet(f"{folder}/halves")
+    halves = spark.read.parquet(f"{folder}/halves")
+    lines.join(halves, "code", "left_semi").groupBy("id").agg(
+        F.min("place").alias("place"), *[F.first(c).alias(c) for c in ("code", "line", "n")]).write.parquet(f"{folder}/met")
+    lines = spark.read.parquet(f"{folder}/met")
+    spans = _meeting_spans(lines.select("code", "line").join(halves, "code").withColumn("step", F.expr("int(ceil(sqrt(end - start)))")))
+    # The longer line may have its extra word right after the span.
+    spans = spans.groupBy("code").agg(F.collect_set(F.expr("sequence(start, end + n - m - 1)")).alias("spans"))
+    left_out = F.array_distinct(F.flatten("spans"))
+    met = lines.join(spans, "code").select("id", "place", "line", "n", F.explode(F.concat(F.array(F.lit(-1)), left_out)).alias("i"))
     before, after = _words("line", F.col("i")), _words("line", F.col("n") - 1 - F.col("i"), False)
     rest = F.concat_ws(" ", F.when(F.col("i") > 0, before), F.when(F.col("i") < F.col("n") - 1, after))
     # Without word i on both sides: a replaced word.  The whole line against one without a word: an added word.
     replaced = F.when((F.col("n") >= EDIT_WORDS) & (F.col("i") >= 0), F.xxhash64("i", rest))
     added = F.when(F.col("i") < 0, F.xxhash64(F.lit(-1), "line")).otherwise(F.xxhash64(F.lit(-1), rest))
     key = F.array(F.struct(replaced.alias("key"), F.lit(False).alias("cut")), F.struct(added.alias("key"), (F.col("i") >= 0).alias("cut")))
-    keys = met.select("place", F.explode(key).alias("key")).select("place", "key.*").where("key is not null")
+    keys = met.select("id", "place", F.explode(key).alias("key")).select("id", "place", "key.*").where("key is not null")
     # Two lines that both lost a word may differ in two places, so a cut line looks for whole ones only.
     first = keys.groupBy("key").agg(F.min("place").alias("any"), F.min(F.when(~F.col("cut"), F.col("place"))).alias("whole"))
-    return keys.join(first, "key").groupBy("place").agg(F.min(F.when(F.col("cut"), F.col("whole")).otherwise(F.col("any"))).alias("near"))
+    return keys.join(first, "key").groupBy("id").agg(F.min(F.when(F.col("cut"), F.col("whole")).otherwise(F.col("any"))).alias("near"))
+
+
+def _meeting_spans(spans: DataFrame) -> DataFrame:
+    """Spans of ``step`` words, cut from those given, outside which some other line reads the same."""
+    cut = spans.withColumn("from", F.explode(F.expr("sequence(start, end - 1, step)"))).withColumn("to", F.expr("least(from + step, end)"))
+    outside = F.xxhash64("m", "from", "to", _words("line", F.col("from")), _words("line", F.col("m") - F.col("to"), False))
+    cut = cut.select("code", "n", "m", F.col("from").alias("start"), F.col("to").alias("end"), outside.alias("outside"))
+    shared = cut.groupBy("outside").agg((F.min("code") != F.max("code")).alias("more")).where("more").select("outside")
+    return cut.join(shared, "outside").drop("outside")

@@ -227,6 +227,20 @@ def test_lines_equal_brute_force(spark):
     assert all(r.n_removed == len(r.removed) and r.n_lines == len(texts[r.doc_id].split("\n") if texts[r.doc_id] is not None else []) for r in got)
 
 
+def test_lines_with_one_edit_anywhere_repeat(spark):
+    texts, gone = [], set()
+    for n in (7, 8, 9, 16, 17, 31):
+        line = [f"w{n}x{i}" for i in range(n)]
+        others = [line[:i] + ["new"] + line[i:] for i in range(n + 1)]  # an added word
+        if n >= 8:
+            others += [line[:i] + line[i + 1 :] for i in range(n)] + [line[:i] + ["other"] + line[i + 1 :] for i in range(n)]
+        gone |= set(range(len(texts) + 1, len(texts) + 1 + len(others)))
+        far = line[1:-1] + ["two", "more"] + ["words"]
+        texts += map(" ".join, [line, *others, far])
+    got = repeated_lines(make_docs(spark, texts)).where("n_removed > 0").collect()
+    assert {r.doc_id for r in got} == gone
+
+
 def test_toxicity_is_learnt_and_names_of_groups_are_not(spark):
     # Made-up sentences: "vile" marks toxic ones, and some sentences of both kinds mention a group.
     rng = random.Random(6)
