@@ -18,12 +18,17 @@ from pyspark.sql import functions as F
 
 from slipwatch.llm.components import connected_components
 from slipwatch.llm.words import mix, split_words
+from slipwatch.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: At similarity 0.8, two texts share both shingles of one table with probability 0.64; with 10 tables
 #: they fail to meet once in 27,000 cases.
 TABLES = 10
+#: Texts in one block, about, where all texts of a bucket are compared.
+BLOCK_TEXTS = 256
+#: Different shingles counted at a time.
+_COLUMNS = 4096
 
 _TOP = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -83,11 +88,13 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs of digests whose texts are near duplicates, enough of them to connect each class.
 
-    In each bucket, every text is compared with two hubs drawn anew for each table, never with all others.
+    In each bucket, every text is first compared with two hubs drawn anew for each table.  Where that leaves the
+    bucket in several parts, as with texts that share a template, all its texts of different parts are compared.
     """
+    checkpoint_root(texts.sparkSession)
     texts = texts.select("digest", F.col("doc.text").alias("text"))
-    sketches = texts.mapInArrow(_sketch, "digest binary, bucket long").withColumn("draw", F.xxhash64("digest", "bucket"))
-    drawn = F.struct("draw", "digest")
+    sketches = texts.mapInArrow(_sketch, "digest binary, bucket long").checkpoint()
+    drawn = F.struct(F.xxhash64("digest", "bucket").alias("draw"), "digest")
     hubs = sketches.groupBy("bucket").agg(F.min(drawn).alias("one"), F.max(drawn).alias("two")).where("one != two")
     pairs = (
         sketches.join(hubs, "bucket")
@@ -96,8 +103,62 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
         .where("a != b").distinct()
     )
     one, two = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        lambda batches: _verify(batches, similarity), "a binary, b binary")
+    roots = connected_components(pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+        lambda batches: _verify(batches, similarity), "a binary, b binary"))
+    blocks = _open_blocks(sketches, roots).join(texts, "digest").groupBy("bucket", "low", "high")
+    return roots.toDF("a", "b").union(blocks.applyInArrow(lambda block: _compare(block, similarity), "a binary, b binary"))
+
+
+def _open_blocks(sketches: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts of buckets in several parts, dealt so that any two of different parts meet in some pair of blocks.
+
+    Texts of a bucket's largest part need not meet each other, so a large class costs little.
+    """
+    placed = sketches.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
+        "bucket", "digest", F.coalesce("root", "digest").alias("root"))
+    parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("inside"), F.sum("n").alias("n")).where("n > inside")
+    parts = parts.select(
+        "bucket", "main", F.expr(f"ceil((n - inside) / {BLOCK_TEXTS})").alias("others"), F.expr(f"ceil(inside / {BLOCK_TEXTS})").alias("mains"))
+    return placed.join(parts, "bucket").withColumn("draw", F.xxhash64("digest", "bucket")).withColumn(
+        "block", F.expr("if(root = main, others + pmod(draw, mains), pmod(draw, others))")).select(
+        "digest", "bucket", "root", "block", F.explode(F.expr("sequence(0, if(root = main, 0, mains) + others - 1)")).alias("other")).select(
+        "digest", "bucket", "root", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def _compare(block: pa.Table, similarity: float) -> pa.Table:
+    """Near duplicates among texts of different parts, enough of them to connect the parts."""
+    digests, part, side = block["digest"], *(
+        block[name].combine_chunks().dictionary_encode().indices.to_numpy().copy() for name in ("root", "block"))
+    shingles = list(_shingles(block["text"].combine_chunks()))
+    counts = np.array([len(x) for x in shingles])
+    # Values matched in order are at most as many as the values that both have.
+    enough = _common(shingles, counts) >= similarity * (counts[:, None] + counts) / (1 + similarity) - 1e-6
+    apart = (side[:, None] != side) | (side.max() == 0)
+    found = []
+    for i, j in np.argwhere(np.triu(enough & apart & (part[:, None] != part), 1)).tolist():
+        if part[i] != part[j] and aligned_similarity(shingles[i], shingles[j], similarity) >= similarity:
+            part[part == part[j]] = part[i]
+            found.append((i, j))
+    one, two = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": digests.take(pa.array(one)), "b": digests.take(pa.array(two))})
+
+
+def _common(shingles: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
+    """How many values each two sequences have in common, repeats included."""
+    row = np.repeat(np.arange(len(counts)), counts)
+    _, code, times = np.unique(_number_repeats(np.concatenate(shingles), row), return_inverse=True, return_counts=True)
+    shared = times > 1
+    row, code = row[shared[code]], (np.cumsum(shared) - 1)[code[shared[code]]]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    common = np.zeros((len(counts), len(counts)), np.float32)
+    for begin in range(0, int(shared.sum()), _COLUMNS):
+        own = slice(*np.searchsorted(code, [begin, begin + _COLUMNS]))
+        has = np.zeros((len(counts), min(_COLUMNS, int(shared.sum()) - begin)), np.float32)
+        has[row[own], code[own] - begin] = 1
+        common += has @ has.T
+    return common
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -104,6 +104,22 @@ def test_near_duplicates(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({classes[i] for i in classes})
 
 
+def test_near_duplicates_within_a_large_template_family(spark):
+    """Texts about 0.7 similar to each other share buckets; pairs 0.9 similar among them are still found."""
+    rng = random.Random(12)
+    template, texts = [f"t{i}" for i in range(204)], []
+    for i in range(300):
+        words = list(template)
+        for at in rng.sample(range(0, 200, 5), 7):
+            words[at] = f"own{i}x{at}"
+        twin = list(words)
+        twin[rng.randrange(20, 180)] = f"twin{i}"
+        texts += [" ".join(words), " ".join(twin)]
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(make_docs(spark, texts)).collect()}
+    assert sum(classes[i] == classes[i + 1] for i in range(0, len(texts), 2)) == 300
+    assert len(set(classes.values())) > 200
+
+
 def test_alignment_counts_matches_in_order():
     x = np.arange(100, dtype=np.uint64)
     assert aligned_similarity(x, np.delete(x, [10, 50]), 0.8) == pytest.approx(98 / 100)
