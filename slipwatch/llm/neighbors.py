@@ -2,7 +2,8 @@
 
 Fast pseudo-rotations (random signs and a Hadamard transform, three times) turn each vector, and its bucket in a
 table is the signed axis it then lies nearest to.  A query probes the buckets of its nearest axes in
-every table, and all rows found there are ranked by their exact inner product.
+every table, and all rows found there are ranked by their exact inner product.  Rows of different lengths are hashed in
+bands of similar length, and the longest ones, which may win from any direction, are ranked for every query.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ TABLES = 8
 #: Share of all signed axes that a query probes in each table.  On random directions in 64 dimensions, the hardest
 #: case, this finds 98% of the true neighbours.
 PROBED = 0.1
+#: Rows in one band differ in length by at most this factor.
+BAND = 1.1
+#: Share of the rows, the longest ones, that is ranked for every query if lengths differ.
+LONGEST = 0.1
 #: Queries searched in one pass over the rows; more take more passes.
 BLOCK = 8192
 
@@ -30,18 +35,19 @@ def nearest_neighbors(vectors: DataFrame, queries: DataFrame, count: int = 20) -
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    kinds = vectors.groupBy(F.size("embedding").alias("dims")).agg(F.count("*").alias("n"), F.min("norm"), F.max("norm"))
+    kinds = vectors.groupBy(F.size("embedding").alias("dims")).agg(F.count("*").alias("n"), F.min("norm"), F.max("norm"),
+        F.percentile_approx("norm", 1 - LONGEST))
     usual = kinds.orderBy(F.desc("n"), "dims").first()
     result = "query_id bigint, vec_id bigint, score double"
     spark = vectors.sparkSession
     if usual is None:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    dims, _, shortest, longest = usual
+    dims, _, shortest, longest, long = usual
     vectors, queries = (t.where(F.size("embedding") == dims).select("vec_id", "embedding") for t in (vectors, queries))
     found, block = None, []
 
     def search(block: list) -> DataFrame:
-        finder = _Block(np.array([r[0] for r in block]), np.array([r[1] for r in block], float).reshape(-1, dims), shortest, longest, count)
+        finder = _Block(np.array([r[0] for r in block]), np.array([r[1] for r in block], float).reshape(-1, dims), shortest < 0.999 * longest, long, count)
         return vectors.mapInArrow(finder.search, result)
 
     for row in queries.toLocalIterator():
@@ -71,10 +77,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 class _Block:
     """Some queries with the buckets they probe."""
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, shortest: float, longest: float, count: int):
-        self.ids, self.queries, self.count, self.longest = ids, queries, count, longest
-        # With one more coordinate, rows of all lengths lie on a sphere, and the nearest have the largest product.
-        self.uneven = shortest < 0.999 * longest
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, uneven: bool, long: float, count: int):
+        self.ids, self.queries, self.count, self.uneven, self.long = ids, queries, count, uneven, long
         self.dims = 1 << (queries.shape[1] + self.uneven - 1).bit_length()
         self.signs = np.random.default_rng(7).choice([-1.0, 1.0], (TABLES, 3, self.dims))
         probes = max(1, round(2 * self.dims * PROBED))
@@ -105,9 +109,13 @@ class _Block:
                 continue
             ids = batch.column("vec_id").to_numpy()
             rows = batch.column("embedding").flatten().to_numpy().reshape(len(ids), -1)
-            whole = rows
+            whole, always = rows, np.zeros(len(ids), bool)
             if self.uneven:
-                whole = np.hstack([rows, np.sqrt(np.maximum(self.longest**2 - (rows**2).sum(axis=1), 0))[:, None]])
+                # With one more coordinate, all rows of a band lie on a sphere, and the nearest have the largest product.
+                norm = np.linalg.norm(rows, axis=1)
+                level = np.log(norm) / np.log(BAND)
+                lift = norm * np.sqrt(BAND ** (2 * (np.ceil(level) - level)) - 1)
+                whole, always = np.hstack([rows, lift[:, None]]), norm > 1.001 * self.long
             buckets = []
             for table in range(TABLES):
                 turned = self._turn(whole, table)
@@ -115,8 +123,8 @@ class _Block:
                 buckets.append(axis + self.dims * (turned[np.arange(len(ids)), axis] < 0))
             out: list[tuple] = []
             for at, (own, query) in enumerate(zip(self.ids.tolist(), self.queries)):
-                near = self.probed[0][at][buckets[0]]
-                for table in range(1, TABLES):
+                near = always.copy()
+                for table in range(TABLES):
                     near |= self.probed[table][at][buckets[table]]
                 near = np.flatnonzero(near & (ids != own))
                 scores = rows[near] @ query

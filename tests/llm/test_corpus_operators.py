@@ -172,6 +172,24 @@ def test_neighbors_find_nine_in_ten_and_rank_exactly(spark):
     assert nearest_neighbors(table.limit(0), table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("lengths", ["one long row", "widely spread"])
+def test_neighbors_of_uneven_lengths(spark, lengths):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors *= np.where(np.arange(4000) == 7, 100, 1)[:, None] if lengths == "one long row" else np.exp(rng.normal(size=(4000, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found: dict = {}
+    for r in nearest_neighbors(table, table.where("vec_id % 40 = 0"), 20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in range(0, 4000, 40):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & found[query])
+    assert hits >= 0.9 * 20 * 100
+
+
 def test_mix_meets_targets(spark, texts):
     docs = make_docs(spark, texts)
     plan = {r.doc_id: r for r in mixing_plan(docs).collect()}
