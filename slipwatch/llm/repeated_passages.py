@@ -3,7 +3,8 @@
 A window of 35 words that also starts anywhere else is repeated, and its words go.  Windows are dealt to
 shards by their smallest 10-word hash, so equal windows meet; neighbouring windows with the same hash travel
 as one segment, and only segments whose hash occurs twice travel at all.  Each shard indexes its segments and
-reads off, for every segment, the runs of words that occur at least twice.
+reads off, for every segment, the runs of words that occur at least twice.  Where one hash has more segments than an
+index should hold, as with a passage that very many documents share, its windows are counted one by one instead.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from slipwatch.llm.words import Words, gram_hashes, split_words
 
 WINDOW = 35
 ANCHOR = 10
-#: Words in one index, about; a shard with more builds several, each over whole groups of segments.
+#: Words in one index, about; a shard with more builds several, each over whole groups of segments.  No larger group is
+#: indexed.
 INDEX_WORDS = 1_000_000
 
 
@@ -38,12 +40,20 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # Every step below takes all columns of ``texts``, so that one shuffle of the texts serves them all.
     runs = texts.mapInArrow(
         lambda batches: _runs(batches, window), "anchor bigint, digest binary, first int, words int, times int")
-    shared = runs.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
-    wanted = runs.join(shared, "anchor").groupBy("digest").agg(F.collect_list(F.struct("first", "words", "anchor")).alias("runs"))
-    segments = texts.join(wanted, "digest").mapInArrow(
-        _segments, "anchor bigint, digest binary, first int, segment string")
+    shared = runs.groupBy("anchor").agg(F.sum("times").alias("times"), F.sum("words").alias("size")).where("times > 1")
+    shared = shared.select("anchor", (F.col("size") > INDEX_WORDS).alias("large"))
+    wanted = runs.join(shared, "anchor").groupBy("digest").agg(
+        F.collect_list(F.when(~F.col("large"), F.struct("first", "words", "anchor"))).alias("runs"),
+        F.collect_list(F.when(F.col("large"), F.struct("first", "words"))).alias("large"))
+    wanted = texts.join(wanted, "digest")
+    segments = wanted.where(F.size("runs") > 0).mapInArrow(_segments, "anchor bigint, digest binary, first int, segment string")
     repeats = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         lambda batches: _repeats(batches, window), "digest binary, first int, last int")
+    windows = wanted.where(F.size("large") > 0).mapInArrow(
+        lambda batches: _windows(batches, window), "window bigint, digest binary, first int")
+    # Counts combine before the shuffle, and the join spreads a window with very many places over several tasks.
+    twice = windows.groupBy("window").agg(F.count("*").alias("times")).where("times > 1").select("window")
+    repeats = repeats.union(windows.join(twice, "window").select("digest", "first", F.col("first") + window))
     repeats = repeats.groupBy("digest").agg(F.collect_list(F.struct("first", "last")).alias("repeats"))
     kept = texts.join(repeats, "digest", "left").mapInArrow(
         lambda batches: _keep(batches, window), "digest binary, n_words bigint, n_removed bigint, kept_sha256 string, kept string")
@@ -108,6 +118,28 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["anchor", "digest", "first", "segment"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The hash of each window in the large runs, and its first word."""
+    for batch in batches:
+        runs = batch.column("large")
+        bounds, flat = runs.offsets.to_numpy(), runs.values
+        first, count = (flat.field(name).to_numpy() for name in ("first", "words"))
+        for words in split_words(batch.column("text")):
+            own = slice(bounds[words.row], bounds[words.row + words.rows])
+            row = np.repeat(np.arange(words.rows), np.diff(bounds[words.row : words.row + words.rows + 1]))
+            begin = words.first[row] + first[own]
+            inside = np.zeros(len(words.hashes) + 1, np.int64)
+            np.add.at(inside, begin, 1)
+            np.add.at(inside, begin + count[own] - window + 1, -1)
+            at, hashes = words.grams(window)
+            wanted = np.cumsum(inside)[at] > 0
+            at, hashes = at[wanted], hashes[wanted]
+            row = words.row_of()[at]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(hashes.view(np.int64)), batch.column("digest").take(pa.array(words.row + row)),
+                pa.array((at - words.first[row]).astype(np.int32))], ["window", "digest", "first"])
+
+
 def _repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Repeated runs of words in segments that come ordered by anchor."""
     held: list[pa.RecordBatch] = []

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from slipwatch.llm import repeated_passages
 from slipwatch.llm.decontamination import benchmark_passages, closest_match, drop_contaminated
 from slipwatch.llm.fm_index import FMIndex
 from slipwatch.llm.licenses import license_notices
@@ -53,7 +54,9 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_repeated_passages_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("index_words", [repeated_passages.INDEX_WORDS, 200, 0])
+def test_repeated_passages_equal_brute_force(spark, texts, monkeypatch, index_words):
+    monkeypatch.setattr(repeated_passages, "INDEX_WORDS", index_words)
     seen: dict = {}
     for text in texts:
         words = words_of(text)
@@ -68,6 +71,23 @@ def test_repeated_passages_equal_brute_force(spark, texts):
     assert sorted(map(tuple, drop_repeated_passages(make_docs(spark, texts)).collect())) == expected
 
 
+def test_passage_shared_by_many_documents_is_not_indexed_whole(spark, monkeypatch):
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [" ".join(f"a{n}x{i}" for i in range(30)) + f" {passage} " + " ".join(f"b{n}x{i}" for i in range(30)) for n in range(300)]
+    indexed, repeats = spark.sparkContext.accumulator(0), repeated_passages._repeats
+
+    def counted(batches, window):
+        batches = list(batches)
+        indexed.add(sum(b.num_rows for b in batches))
+        return repeats(iter(batches), window)
+
+    monkeypatch.setattr(repeated_passages, "_repeats", counted)
+    monkeypatch.setattr(repeated_passages, "INDEX_WORDS", 5000)
+    got = drop_repeated_passages(make_docs(spark, texts)).collect()
+    assert {(r.n_words, r.n_removed) for r in got} == {(100, 40)}
+    assert indexed.value < 100
+
+
 def test_fm_index_counts_every_sequence():
     rng = np.random.default_rng(1)
     segments = [rng.integers(0, 4, rng.integers(1, 12)).astype(np.uint64) for _ in range(30)]
