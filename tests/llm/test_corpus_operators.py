@@ -244,6 +244,14 @@ def test_licenses(spark):
     assert got[5].labels == ""
 
 
+def test_similar_licenses_are_told_apart(spark):
+    kinds = ["BY", "BY-NC", "BY-SA", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
+    texts = [f"Some text. Licensed under CC {kind} 4.0. More text." for kind in kinds]
+    texts += ["Licensed under CC BY 4.0, pictures licensed under CC BY-NC 4.0", "MIT License. Licensed under CC BY-SA 4.0"]
+    got = {r.doc_id: r.labels for r in license_notices(make_docs(spark, texts)).collect()}
+    assert [got[i] for i in range(8)] == [f"cc-{kind.lower()}" for kind in kinds] + ["cc-by,cc-by-nc", "cc-by-sa,mit"]
+
+
 def test_lines_equal_brute_force(spark):
     rng = random.Random(4)
     lines = [prose(rng, rng.choice([1, 2, 7, 8, 9, 15]), 9) for _ in range(30)]
