@@ -58,6 +58,11 @@ def _range_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray, powers:
     return mix((total[end] - total[start]) * down[start])
 
 
+def range_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of ``codes[start:end]`` for each pair of bounds, equal for equal content at any place."""
+    return _range_hashes(codes.astype(np.uint64) + np.uint64(1), start, end, _BYTES)
+
+
 @dataclass
 class Words:
     """The words of some consecutive rows of a text column."""
