@@ -73,6 +73,7 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     hashes: np.ndarray  #: 64-bit hash of each word's bytes
+    bounds: np.ndarray  #: where each row's bytes start in ``data``, and where the last one ends
 
     @property
     def rows(self) -> int:
@@ -137,4 +138,4 @@ def _split(row: int, data: np.ndarray, bounds: np.ndarray) -> Words:
     if len(joins):
         start, end = np.sort(np.concatenate([start, joins])), np.sort(np.concatenate([end, joins]))
     hashes = _range_hashes(data.astype(np.uint64) + np.uint64(1), start, end, _BYTES)
-    return Words(row, np.searchsorted(start, bounds), data, start, end, hashes)
+    return Words(row, np.searchsorted(start, bounds), data, start, end, hashes, bounds)
