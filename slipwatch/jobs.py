@@ -21,9 +21,11 @@ from slipwatch.plans import digest as D
 from slipwatch.plans import history as H
 from slipwatch.plans import notify as N
 from slipwatch.plans import snapshots as P
+from slipwatch.plans.as_sent import SENT_SCHEMA, replay_runs
 from slipwatch.plans.workbook_alerts import workbook_pair_alerts as pair_alerts
 from slipwatch.session import new_work_dir
 from slipwatch.sources import workbooks as W
+from slipwatch.sources.store import PartitionStore
 from slipwatch.sources.tables import Tables
 from slipwatch.streaming import cycle, ingest
 
@@ -234,6 +236,13 @@ def advance_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.read().select("snapshot_date", "row_pos", *S.VALUE_COLUMNS)
 
 
+def alerts_as_sent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alerts that each day's run really sent, whatever was delivered later."""
+    t, work = Tables(tables_dir), new_work_dir(spark, "alerts_as_sent")
+    sent = PartitionStore(spark, f"{work}/sent", "run_date", SENT_SCHEMA)
+    return replay_runs(t.order_snapshots(spark), t.export_files(spark), sent, N.history_store(spark, f"{work}/history"))
+
+
 def ingest_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     hist = _hist(spark, tables_dir)
     history = N.history_store(spark, f"{new_work_dir(spark, 'ingest_snapshot_history')}/history")

@@ -91,16 +91,19 @@ def compare_runs(
     runs = hist.run_days(run_dates)
     roles = run_roles(days, [r for r, _ in runs])
     scan_days = None if run_dates is None else {d for run in runs for d in run}
-    rows = hist.rows(scan_days, columns)
+    return Comparison(stack_rows(hist.compared_rows(scan_days, columns), roles, columns), roles, days)
+
+
+def stack_rows(rows: DataFrame, roles: DataFrame, columns: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
+    """Snapshot rows placed in the runs that ``roles`` gives their day a side of."""
     # One or two role rows per calendar day with an export: broadcast.
-    stacked = rows.join(F.broadcast(roles), rows.snapshot_date == roles.day).select(
+    return rows.join(F.broadcast(roles), rows.snapshot_date == roles.day).select(
         "run_date",
         "side",
         (F.col("offset") + F.col("row_pos")).alias(POS),
         "row_pos",
         *columns,
     )
-    return Comparison(stacked, roles, days)
 
 
 def changes_for_runs(hist: ExportHistory, run_dates: Iterable[date] | None = None) -> DataFrame:

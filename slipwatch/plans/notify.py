@@ -65,24 +65,21 @@ def advance_baseline(store: PartitionStore, hist: ExportHistory, days: Iterable[
     if not recorded:
         return []
     rows = hist.rows(recorded, [*S.VALUE_COLUMNS, "source_file"])
-    store.write(rows.select(*[f.name for f in S.HISTORY_SCHEMA.fields]), recorded)
+    store.write(rows.select(*[f.name for f in S.HISTORY_SCHEMA.fields]), recorded, hist.fingerprints())
     return recorded
 
 
-def baseline_from_store(store: PartitionStore, run_date: date) -> date | None:
-    """The latest recorded day strictly before ``run_date``."""
-    earlier = [d for d in store.values() if d < run_date]
-    return max(earlier) if earlier else None
-
-
 def notify_run(spark: SparkSession, hist: ExportHistory, recipients: DataFrame, run_date: date,
                outbox: PartitionStore, history: PartitionStore, page_size: int = S.DEFAULT_PAGE_SIZE,
                title: str = S.MESSAGE_TITLE) -> DataFrame:
     """The daily entry point for one explicit run date; returns the run date's outbox rows.
 
     No alerts, an incomplete day or a day without baseline write no message
-    (and still replace the run date's earlier messages).
+    (and still replace the run date's earlier messages).  The baseline is read
+    from ``history`` if an earlier run kept it there and no delivery has changed
+    that day since; otherwise it is read from the exports.
     """
+    hist.stored = history
     messages = messages_for_runs(hist, recipients, [run_date], page_size, per_rep=False, title=title)
     write_outbox(outbox, messages, [run_date])
     advance_baseline(history, hist, [run_date])

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from slipwatch.functions.times import micros_between
 from slipwatch import schema as S
 from slipwatch.session import cache
+from slipwatch.sources.store import PartitionStore
 
 # Rows of a file whose sheet rows have gaps are ranked in blocks of this many sheet rows.
 RANK_BLOCK_BITS = 16
@@ -177,6 +178,8 @@ class ExportHistory:
         self.stats = stats
         self.window = None if window is None else sorted(set(window))
         self.pick = pick
+        #: Store of complete daily snapshots that comparisons read instead of the exports, where it is up to date.
+        self.stored: PartitionStore | None = None
         self._file_table: DataFrame | None = None
         self._days: DataFrame | None = None
         self._day_rows: list | None = None
@@ -224,6 +227,7 @@ class ExportHistory:
             per_day = self.file_table.groupBy("snapshot_date").agg(
                 F.count(F.lit(1)).alias("files"),
                 F.count(F.when(~F.col("consecutive"), True)).alias("gapped_files"),
+                F.bit_xor(F.xxhash64("source_file", "chosen_file_id", "rows_present")).alias("fingerprint"),
             )
             self._days = cache(day_status(self.file_table).join(per_day, "snapshot_date"))
         return self._days
@@ -261,9 +265,28 @@ class ExportHistory:
         runs = self.run_days()
         return runs[-1][0] if runs else None
 
+    def fingerprints(self) -> dict[date, str]:
+        """For each complete day a text that changes when a delivery changes its snapshot."""
+        return {r["snapshot_date"]: f"{r['files']}-{r['fingerprint']}" for r in self.day_rows if r["complete"]}
+
+    def stored_days(self, days: Iterable[date]) -> set[date]:
+        """Those of ``days`` whose stored snapshot is the one that the exports give now."""
+        if self.stored is None:
+            return set()
+        notes, now = self.stored.notes(), self.fingerprints()
+        return {d for d in days if d in now and notes.get(d) == now[d]}
+
     def latest_day(self) -> date | None:
         return self.day_rows[-1]["snapshot_date"] if self.day_rows else None
 
+    def compared_rows(self, days: Iterable[date] | None = None, columns: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
+        """``snapshot_date``, ``row_pos`` and ``columns`` of the given days, from the store where it is up to date."""
+        wanted = ["snapshot_date", "row_pos", *columns]
+        stored = self.stored_days(days) if days is not None and set(columns) <= set(S.VALUE_COLUMNS) else set()
+        if not stored:
+            return self.rows(days, columns).select(*wanted)
+        return self.rows(set(days) - stored, columns).select(*wanted).unionByName(self.stored.read(stored).select(*wanted))
+
     def rows(self, days: Iterable[date] | None = None, columns: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
         """Snapshot rows of the given days (all when None) with row_pos, source_file and completeness."""
         chosen = self.file_table.where(F.col("chosen_file_id").isNotNull()).select(

@@ -10,6 +10,11 @@ a half-written value, a write without rows for a value empties it, and values a
 write does not name are untouched.  Older versions stay in place as an audit
 trail; nothing is ever deleted.
 
+Commits are numbered, so their order does not depend on any clock.  After
+``FOLD_EVERY`` commits a new folder of them starts with a file that holds the
+whole state, and readers open only the files of the latest folder.  A store has
+one writer at a time.
+
 Files are accessed through the Hadoop FileSystem of the session, so the store
 works on any shared file system the cluster uses.
 """
@@ -17,7 +22,6 @@ works on any shared file system the cluster uses.
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from collections.abc import Iterable
 from datetime import date
@@ -27,8 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _new_write_id() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+#: Commits in one folder.
+FOLD_EVERY = 50
 
 
 class PartitionStore:
@@ -49,42 +53,49 @@ class PartitionStore:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(conf)
 
-    # Layout: <root>/data/write=<id>/<column>=<value>[/<sub_partition>=<v>]/part-*.parquet and
-    # <root>/_commits/<id>.json
-
-    def _commit_dir(self) -> str:
-        return f"{self.root}/_commits"
+    # Layout: <root>/data/write=<id>/<column>=<value>[/<sub_partition>=<v>]/part-*.parquet,
+    # <root>/_commits/<folder>/state.json and <root>/_commits/<folder>/<number>.json
 
-    def write(self, df: DataFrame, values: Iterable, extra: dict | None = None) -> str:
+    def write(self, df: DataFrame, values: Iterable, notes: dict | None = None) -> str:
         """Replace the partitions ``values`` with the rows of ``df`` (rows outside them are an error)."""
         values = sorted(set(values))
-        write_id = _new_write_id()
-        data_path = f"{self.root}/data/write={write_id}"
-        cols = [f.name for f in self.schema.fields]
-        rows = df.select(*cols)
+        write_id = self.stage(df, values)
+        self.commit(write_id, values, notes)
+        return write_id
+
+    def stage(self, df: DataFrame, values: Iterable) -> str:
+        """Write rows that readers do not see before ``commit`` names the write."""
+        values = sorted(set(values))
+        write_id = uuid.uuid4().hex
+        rows = df.select(*[f.name for f in self.schema.fields])
         if not values:
             if rows.take(1):
                 raise ValueError(f"rows to write, but no {self.column} named")
-        else:
-            named = F.col(self.column).isin(*[F.lit(v) for v in values])
-            stray = F.raise_error(F.concat(F.lit(f"row outside the named values of {self.column}: "),
-                                           F.coalesce(F.col(self.column).cast("string"), F.lit("null"))))
-            allowed = rows.withColumn(self.column, F.when(named, F.col(self.column)).otherwise(
-                stray.cast(self.schema[self.column].dataType)))
-            parts = [self.column, *([self.sub_partition] if self.sub_partition else [])]
-            allowed.write.mode("errorifexists").partitionBy(*parts).parquet(data_path)
-        self._commit(write_id, values, extra or {})
+            return write_id
+        named = F.col(self.column).isin(*[F.lit(v) for v in values])
+        stray = F.raise_error(F.concat(F.lit(f"row outside the named values of {self.column}: "),
+                                       F.coalesce(F.col(self.column).cast("string"), F.lit("null"))))
+        allowed = rows.withColumn(self.column, F.when(named, F.col(self.column)).otherwise(
+            stray.cast(self.schema[self.column].dataType)))
+        parts = [self.column, *([self.sub_partition] if self.sub_partition else [])]
+        allowed.write.mode("errorifexists").partitionBy(*parts).parquet(f"{self.root}/data/write={write_id}")
         return write_id
 
-    def _commit(self, write_id: str, values: list[date], extra: dict) -> None:
-        payload = json.dumps({"write_id": write_id, "values": [self._encode(v) for v in values], **extra})
-        final = self._Path(f"{self._commit_dir()}/{write_id}.json")
-        tmp = self._Path(f"{self._commit_dir()}/_tmp-{write_id}")
-        out = self._fs.create(tmp, False)
-        out.write(bytearray(payload.encode("utf-8")))
-        out.close()
-        if not self._fs.rename(tmp, final):
-            raise OSError(f"could not commit {final}")
+    def commit(self, write_id: str, values: Iterable, notes: dict | None = None) -> None:
+        """Make the staged write the current version of ``values``; ``notes`` keeps a short text for some of them."""
+        notes = notes or {}
+        self._append({self._encode(v): [write_id, notes.get(v)] for v in values})
+
+    def drop(self, values: Iterable) -> None:
+        """Forget ``values``: they are no longer listed, and have no rows."""
+        self._append({self._encode(v): None for v in values})
+
+    def _append(self, changes: dict) -> None:
+        folder, commits = self._latest()
+        if len(commits) == FOLD_EVERY:
+            state, folder, commits = self._state(), folder + 1, []
+            self._save(f"{folder}/state.json", state)
+        self._save(f"{folder}/{len(commits)}.json", changes)
 
     def _encode(self, v) -> str:
         return v.isoformat() if self._is_date else str(int(v))
@@ -92,36 +103,50 @@ class PartitionStore:
     def _decode(self, text: str):
         return date.fromisoformat(text) if self._is_date else int(text)
 
-    def commits(self) -> list[dict]:
-        """Committed writes in write order (the commit log holds one small file per write)."""
-        d = self._Path(self._commit_dir())
-        if not self._fs.exists(d):
+    def _numbers(self, path: str) -> list[int]:
+        """Numbers that name files or folders in ``path``, in order."""
+        folder = self._Path(f"{self.root}/_commits/{path}".rstrip("/"))
+        if not self._fs.exists(folder):
             return []
-        out = []
-        for status in self._fs.listStatus(d):
-            name = status.getPath().getName()
-            if not name.endswith(".json"):
-                continue
-            stream = self._fs.open(status.getPath())
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            text = []
-            line = reader.readLine()
-            while line is not None:
-                text.append(line)
-                line = reader.readLine()
-            reader.close()
-            out.append(json.loads("\n".join(text)))
-        return sorted(out, key=lambda c: c["write_id"])
+        names = (status.getPath().getName().removesuffix(".json") for status in self._fs.listStatus(folder))
+        return sorted(int(name) for name in names if name.isdigit())
+
+    def _latest(self) -> tuple[int, list[int]]:
+        """The latest folder of commits and the numbers of those in it."""
+        folder = max([0, *self._numbers("")])
+        return folder, self._numbers(str(folder))
+
+    def _save(self, name: str, content: dict) -> None:
+        final, tmp = (self._Path(f"{self.root}/_commits/{n}") for n in (name, f"_tmp-{uuid.uuid4().hex}"))
+        self._fs.mkdirs(final.getParent())
+        out = self._fs.create(tmp, False)
+        out.write(bytearray(json.dumps(content).encode("utf-8")))
+        out.close()
+        if self._fs.exists(final) or not self._fs.rename(tmp, final):
+            raise OSError(f"could not commit {final}: is there a second writer?")
+
+    def _load(self, name: str) -> dict:
+        stream = self._fs.open(self._Path(f"{self.root}/_commits/{name}"))
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _state(self) -> dict:
+        """For each encoded value, its current write and note, or null once dropped."""
+        folder, commits = self._latest()
+        state = self._load(f"{folder}/state.json") if folder else {}
+        for number in commits:
+            state.update(self._load(f"{folder}/{number}.json"))
+        return {value: version for value, version in state.items() if version}
 
     def current_versions(self) -> dict:
-        """For each committed value, the latest commit naming it."""
-        latest: dict = {}
-        for c in self.commits():
-            for v in c["values"]:
-                latest[self._decode(v)] = c
-        return latest
+        """For each value, the write that holds its rows."""
+        return {self._decode(value): write_id for value, (write_id, _) in self._state().items()}
+
+    def notes(self) -> dict:
+        """The note of each value, null where its write gave none."""
+        return {self._decode(value): note for value, (_, note) in self._state().items()}
 
     def values(self) -> list:
         return sorted(self.current_versions())
@@ -129,22 +154,19 @@ class PartitionStore:
     def read(self, values: Iterable | None = None) -> DataFrame:
         """Current rows of the store (of ``values`` only, when given)."""
         versions = self.current_versions()
-        if values is not None:
-            wanted = set(values)
-            versions = {k: v for k, v in versions.items() if k in wanted}
-        paths = []
-        for v, c in sorted(versions.items()):
-            p = f"{self.root}/data/write={c['write_id']}/{self.column}={self._encode(v)}"
-            if self._fs.exists(self._Path(p)):
-                paths.append(p)
-        data_fields = [f for f in self.schema.fields if f.name != self.column]
+        return self._rows(versions if values is None else {v: versions[v] for v in set(values) if v in versions})
+
+    def read_staged(self, write_id: str, values: Iterable) -> DataFrame:
+        """Rows of one write, committed or not."""
+        return self._rows(dict.fromkeys(values, write_id))
+
+    def _rows(self, versions: dict) -> DataFrame:
+        paths = [f"{self.root}/data/write={write_id}/{self.column}={self._encode(v)}" for v, write_id in sorted(versions.items())]
+        paths = [p for p in paths if self._fs.exists(self._Path(p))]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        df = (
-            self.spark.read.schema(T.StructType(data_fields))
-            .option("basePath", f"{self.root}/data")
-            .parquet(*paths)
-        )
+        data_fields = [f for f in self.schema.fields if f.name != self.column]
+        df = self.spark.read.schema(T.StructType(data_fields)).option("basePath", f"{self.root}/data").parquet(*paths)
         return df.withColumn(self.column, F.col(self.column).cast(self._dtype)).select(
             *[f.name for f in self.schema.fields]
         )

@@ -53,6 +53,7 @@ def run_daily_cycle(spark: SparkSession, files_stream: DataFrame, rows_stream: D
             if not touched:
                 return
             hist = landed_history(stores)
+            hist.stored = history
             redo = runs_to_redo(hist, touched)
             messages = messages_for_runs(hist, recipients, redo, page_size, per_rep=False, title=title)
             write_outbox(outbox, messages, redo)

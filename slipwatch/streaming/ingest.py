@@ -90,12 +90,11 @@ def landed_history(stores: tuple[PartitionStore, PartitionStore, PartitionStore]
 
 
 def refresh_history(history: PartitionStore, hist: ExportHistory, days: list) -> None:
-    """Replace the touched days in the history: complete days with their snapshot, others emptied."""
+    """Replace the touched days in the history: complete days with their snapshot, others are dropped."""
     recorded = advance_baseline(history, hist, days)
-    dropped = sorted(set(days) - set(recorded))
+    dropped = sorted((set(days) - set(recorded)) & set(history.values()))
     if dropped:
-        empty = hist.rows([], [*S.VALUE_COLUMNS, "source_file"]).select(*[f.name for f in S.HISTORY_SCHEMA.fields])
-        history.write(empty, dropped)
+        history.drop(dropped)
 
 
 def stream_snapshot_ingest(spark: SparkSession, files_stream: DataFrame, rows_stream: DataFrame,

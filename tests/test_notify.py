@@ -75,3 +75,22 @@ def test_incomplete_day_is_skipped_and_the_next_day_compares_with_the_last_compl
     rows = N.notify_run(spark, hist, recipients, DAYS[3], outbox, history).collect()
     assert [(r.run_date, r.n_alerts) for r in rows] == [(DAYS[3], 1)]
     assert rows[0].subject.startswith("03/04") and rows[0].recipients == ["a@example.com", "b@example.com"]
+
+
+def test_baseline_comes_from_the_store_until_a_delivery_changes_its_day(spark, scratch):
+    hist, recipients, outbox, history = _setup(spark, scratch)
+    N.notify_run(spark, hist, recipients, DAYS[1], outbox, history)
+    assert hist.stored_days(DAYS) == {DAYS[1]}
+    # A stored snapshot that differs from the exports, made up to show which of the two is read.
+    stored = history.read([DAYS[1]]).withColumn(
+        "scheduled_date", F.when(F.col("item_no") == 1, F.lit(dt.datetime(2023, 3, 12))).otherwise(F.col("scheduled_date")))
+    history.write(stored, [DAYS[1]], history.notes())
+    assert N.notify_run(spark, hist, recipients, DAYS[2], outbox, history).count() == 0
+    # The baseline's file arrives again, so the exports count.
+    files = hist.files
+    again = files.where(F.col("snapshot_date") == F.lit(DAYS[1])).withColumn(
+        "file_id", F.lit(5000).cast("long")).withColumn("received_at", F.lit(dt.datetime(2023, 3, 9)))
+    rows = hist.snapshots.where(F.col("snapshot_date") == F.lit(DAYS[1])).withColumn("file_id", F.lit(5000).cast("long"))
+    resent = ExportHistory(hist.snapshots.unionByName(rows), files.unionByName(again))
+    assert N.notify_run(spark, resent, recipients, DAYS[2], outbox, history).count() == 1
+    assert resent.stored_days(DAYS) == {DAYS[2]}

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
-from slipwatch.sources.store import PartitionStore
+from slipwatch.sources.store import FOLD_EVERY, PartitionStore
 
 SCHEMA = T.StructType([T.StructField("d", T.DateType()), T.StructField("v", T.StringType())])
 A, B, C = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
@@ -45,3 +45,29 @@ def test_empty_store_reads_empty_with_schema(spark, scratch):
     store = PartitionStore(spark, f"{scratch}/none", "d", SCHEMA)
     df = store.read()
     assert df.schema == SCHEMA and df.count() == 0
+
+
+def test_dropped_values_are_no_longer_listed(spark, scratch):
+    store = PartitionStore(spark, f"{scratch}/box", "d", SCHEMA)
+    store.write(spark.createDataFrame([(A, "a"), (B, "b")], SCHEMA), [A, B], notes={A: "first"})
+    store.drop([B, C])
+    assert store.values() == [A] and store.notes() == {A: "first"} and _rows(store) == [(A, "a")]
+
+
+def test_staged_rows_show_after_their_commit(spark, scratch):
+    store = PartitionStore(spark, f"{scratch}/box", "d", SCHEMA)
+    write_id = store.stage(spark.createDataFrame([(A, "a")], SCHEMA), [A])
+    assert store.values() == [] and _rows(store) == []
+    assert [tuple(r) for r in store.read_staged(write_id, [A, B]).collect()] == [(A, "a")]
+    store.commit(write_id, [A])
+    assert _rows(store) == [(A, "a")]
+
+
+def test_a_read_opens_few_files_after_many_writes(spark, scratch, monkeypatch):
+    store = PartitionStore(spark, f"{scratch}/box", "d", SCHEMA)
+    for i in range(400):
+        store.commit(f"write-{i}", [A + dt.timedelta(days=i % 30)])
+    opened, load = [], store._load
+    monkeypatch.setattr(store, "_load", lambda name: opened.append(name) or load(name))
+    assert store.current_versions() == {A + dt.timedelta(days=i % 30): f"write-{i}" for i in range(370, 400)}
+    assert len(opened) <= FOLD_EVERY + 1
