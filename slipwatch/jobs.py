@@ -19,6 +19,7 @@ from slipwatch.operators.profile import profile_columns as profile
 from slipwatch.plans import changes as C
 from slipwatch.plans import digest as D
 from slipwatch.plans import history as H
+from slipwatch.plans import line_ids as L
 from slipwatch.plans import notify as N
 from slipwatch.plans import snapshots as P
 from slipwatch.plans.as_sent import SENT_SCHEMA, replay_runs
@@ -166,6 +167,19 @@ def alert_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.alert_aging(_hist(spark, tables_dir))
 
 
+def _identified(spark: SparkSession, tables_dir: str) -> P.ExportHistory:
+    t = Tables(tables_dir)
+    return L.identified_history(t.order_snapshots(spark), t.export_files(spark), t.order_line_ids(spark))
+
+
+def missed_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.missed_alerts(_identified(spark, tables_dir))
+
+
+def rep_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.rep_response_time(_identified(spark, tables_dir))
+
+
 # Digests and messages
 
 

@@ -127,6 +127,14 @@ EXPORT_FILES_SCHEMA = T.StructType(
     ]
 )
 
+ORDER_LINE_IDS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType(), True),
+        T.StructField("sheet_row", T.LongType(), True),
+        T.StructField("line_id", T.LongType(), True),
+    ]
+)
+
 WORKBOOKS_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType(), True),

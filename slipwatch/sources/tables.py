@@ -1,7 +1,8 @@
 """Readers for the landed tables, always with declared schemas.
 
 ``order_snapshots`` holds one row per sheet row of a delivered export file,
-``export_files`` is the delivery manifest of those files, ``workbooks`` the raw
+``order_line_ids`` the ERP's id of each such row's order line,
+``export_files`` the delivery manifest of those files, ``workbooks`` the raw
 export workbooks as a binary file listing, and ``recipients`` the mail
 audiences.  Each reader selects only the declared columns, so the Parquet scan
 prunes everything else.
@@ -28,6 +29,10 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, S.EXPORT_FILES_SCHEMA)
 
 
+def read_order_line_ids(spark: SparkSession, path: str) -> DataFrame:
+    return _read(spark, path, S.ORDER_LINE_IDS_SCHEMA)
+
+
 def read_workbooks_table(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, S.WORKBOOKS_SCHEMA)
 
@@ -62,6 +67,9 @@ class Tables:
     def export_files(self, spark: SparkSession) -> DataFrame:
         return read_export_files(spark, self.path("export_files"))
 
+    def order_line_ids(self, spark: SparkSession) -> DataFrame:
+        return read_order_line_ids(spark, self.path("order_line_ids"))
+
     def workbooks(self, spark: SparkSession) -> DataFrame:
         return read_workbooks_table(spark, self.path("workbooks"))
 
