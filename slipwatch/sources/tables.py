@@ -37,17 +37,6 @@ def read_workbooks_table(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, S.WORKBOOKS_SCHEMA)
 
 
-def read_workbook_files(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """Raw workbooks as they land in a folder, in the same shape as the workbooks table."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path", "modification_time", "length", "content")
-    )
-
-
 def read_recipients(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, S.RECIPIENTS_SCHEMA)
 
