@@ -23,6 +23,8 @@ from slipwatch.plans import line_ids as L
 from slipwatch.plans import notify as N
 from slipwatch.plans import snapshots as P
 from slipwatch.plans.as_sent import SENT_SCHEMA, replay_runs
+from slipwatch.plans.forecast import alert_forecast as alerts_ahead
+from slipwatch.plans.forecast import forecast_day
 from slipwatch.plans.workbook_alerts import workbook_pair_alerts as pair_alerts
 from slipwatch.session import new_work_dir
 from slipwatch.sources import workbooks as W
@@ -180,6 +182,12 @@ def rep_response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.rep_response_time(_identified(spark, tables_dir))
 
 
+def alert_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    hist = _identified(spark, tables_dir)
+    day = forecast_day(hist)
+    return alerts_ahead(hist, day if day is not None else hist.latest_day())
+
+
 # Digests and messages
 
 

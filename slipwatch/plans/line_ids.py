@@ -26,7 +26,7 @@ def identified_history(snapshots: DataFrame, files: DataFrame, line_ids: DataFra
     return ExportHistory(snapshots.join(ids, ["file_id", "sheet_row"], "left"), files, file_stats(snapshots))
 
 
-def _alerted_lines(stacked: DataFrame, lead_days: int) -> DataFrame:
+def alerted_lines(stacked: DataFrame, lead_days: int) -> DataFrame:
     """Alerts of the stacked runs with the line id of their new row."""
     groups = version_groups(stacked, by=["run_date"], values=S.VALUE_COLUMNS)
     return changes_from_groups(groups, by=["run_date"], carry=[LINE_ID]).where(
@@ -51,7 +51,7 @@ def missed_alerts(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) ->
         (F.col("old_rows") > 0) & (F.col("new_rows") > 0)
         & ~F.col(f"old.{S.SCHEDULED}").eqNullSafe(F.col(f"new.{S.SCHEDULED}"))
         & is_late(F.col(f"new.{S.OFFLINE}"), F.col(f"new.{S.PROMISED}"), lead_days))
-    missed = at_risk.join(_alerted_lines(stacked, lead_days).select("run_date", LINE_ID), ["run_date", LINE_ID], "left_anti")
+    missed = at_risk.join(alerted_lines(stacked, lead_days).select("run_date", LINE_ID), ["run_date", LINE_ID], "left_anti")
     corrected = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in PAIRED_COLUMNS]
     return missed.select(
         "run_date", LINE_ID, *[F.col(f"new.{c}").alias(c) for c in (S.ORDER_NO, S.ITEM_NO, S.SALES_REP, S.PROMISED)],
@@ -71,7 +71,7 @@ def rep_response_time(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS)
     stacked = compare_runs(hist, None, [*S.VALUE_COLUMNS, LINE_ID]).stacked
     # The report lists alerts in this order, so the first one has the smallest row number.
     place = F.struct("run_date", *[f(c) for c in (S.SALES_REP, S.ORDER_NO) for f in (lambda c: F.col(c).isNull().alias(f"no_{c}"), F.col)], "new_pos")
-    first = _alerted_lines(stacked, lead_days).groupBy(LINE_ID).agg(F.min(place).alias("first")).select(
+    first = alerted_lines(stacked, lead_days).groupBy(LINE_ID).agg(F.min(place).alias("first")).select(
         LINE_ID, F.col("first.run_date").alias("alerted"), F.col(f"first.{S.SALES_REP}").alias(S.SALES_REP))
 
     # One row per complete day.
