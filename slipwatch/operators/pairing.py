@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 
 from slipwatch import schema as S
 from slipwatch.operators.dedup import POS, drop_repeated_rows, keep_first, keep_last, keep_unique_keys
-from slipwatch.operators.keys import line_key, null_safe_equal
+from slipwatch.operators.keys import null_safe_equal, with_line_key
 
 PAIR_KEYS = [S.ORDER_NO, S.ITEM_NO, *S.STABLE_COLUMNS]
 
 
 def remaining_rows(stacked: DataFrame, by: Sequence[str] = (), values: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
     """Stacked rows whose values occur once, with their line key ``pk``."""
-    return drop_repeated_rows(stacked, values, by).withColumn("pk", line_key())
+    return with_line_key(drop_repeated_rows(stacked, values, by))
 
 
 def version_groups(stacked: DataFrame, by: Sequence[str] = (), values: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:

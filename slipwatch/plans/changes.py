@@ -29,7 +29,7 @@ from slipwatch.operators.pairing import (
     unpaired_from_groups,
     version_groups,
 )
-from slipwatch.operators.rules import changed, completion_date, is_late
+from slipwatch.operators.rules import completion_date, filter_changed, filter_late, is_late
 from slipwatch.plans.snapshots import ExportHistory
 
 
@@ -114,10 +114,7 @@ def changes_for_runs(hist: ExportHistory, run_dates: Iterable[date] | None = Non
 
 def alerts_from_changes(changes: DataFrame, lead_days: int = S.DEFAULT_LEAD_DAYS, by: Sequence[str] = ()) -> DataFrame:
     """Rescheduled lines (nulls count as a change) now expected to complete after the promised date, numbered."""
-    kept = changes.where(
-        changed("scheduled_date_old", "scheduled_date_new") & is_late("offline_date_new", S.PROMISED, lead_days)
-    )
-    return number_rows(kept, report_order(), group=by, name="row_no")
+    return number_rows(filter_late(filter_changed(changes), lead_days), report_order(), group=by, name="row_no")
 
 
 ALERT_COLUMNS = ["row_no", *S.REPORT_COLUMNS]

@@ -111,7 +111,3 @@ def history_rows(history: PartitionStore) -> DataFrame:
 
 def outbox_rows(outbox: PartitionStore) -> DataFrame:
     return outbox.read().select(*[f.name for f in S.OUTBOX_SCHEMA.fields])
-
-
-def with_run_date(df: DataFrame, run_date: date) -> DataFrame:
-    return df.withColumn("run_date", F.lit(run_date))

@@ -245,9 +245,6 @@ class ExportHistory:
     def has_gapped_files(self) -> bool:
         return any(r["gapped_files"] for r in self.day_rows)
 
-    def file_table_for_join(self) -> DataFrame:
-        return maybe_broadcast(self.file_table, self.file_count())
-
     def run_days(self, run_dates: Iterable[date] | None = None) -> list[tuple[date, date]]:
         """(run_date, baseline_date) of every run among ``run_dates`` (all runs when None)."""
         wanted = None if run_dates is None else set(run_dates)
@@ -334,16 +331,6 @@ def rank_gapped_rows(joined: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_rows(
-    snapshots: DataFrame,
-    files: DataFrame,
-    days: Iterable[date] | None = None,
-    columns: Sequence[str] = S.VALUE_COLUMNS,
-) -> DataFrame:
-    """Snapshot rows of the given days (all days when None) with row_pos and the day's completeness."""
-    return ExportHistory(snapshots, files).rows(days, columns)
-
-
 def snapshot_pair(hist: ExportHistory, run_date: date,
                   columns: Sequence[str] = S.VALUE_COLUMNS) -> tuple[DataFrame, DataFrame] | None:
     """The baseline and current snapshot rows of a run (each with ``row_pos``), or None without a baseline.
@@ -406,21 +393,19 @@ def late_deliveries(files: DataFrame, grace_hours: float = 24.0) -> DataFrame:
     """Deliveries received more than ``grace_hours`` after export, and how many later days were already in.
 
     ``later_days_before`` counts distinct later export days with some copy
-    received before this delivery.  It is computed from the first receipt of
-    each day (one row per day), so it never compares deliveries pairwise.
+    received before this delivery.  Each late delivery looks them up in the
+    first receipts of all days, kept as one array in day order, so it stays one
+    row.
     """
     hours = micros_between("exported_at", "received_at") / F.lit(3_600_000_000.0)
     late = files.withColumn("hours_late", hours).where(F.col("hours_late") > F.lit(float(grace_hours)))
-    first_receipt = files.groupBy("snapshot_date").agg(F.min("received_at").alias("first_received"))
-    cond = (F.col("d.snapshot_date") > F.col("l.snapshot_date")) & (F.col("d.first_received") < F.col("l.received_at"))
-    # Days are one row per calendar day with an export, so the day table is broadcast.
-    counted = (
-        late.alias("l")
-        .join(F.broadcast(first_receipt.alias("d")), cond, "left")
-        .groupBy("l.file_id")
-        .agg(F.count(F.col("d.snapshot_date")).alias("later_days_before"))
-    )
-    return late.join(counted, "file_id").select(
+    first = files.groupBy("snapshot_date").agg(F.min("received_at").alias("first")).orderBy("snapshot_date")
+    # One row per calendar day with an export.
+    days = first.withColumn("first", F.col("first").cast("string")).collect()
+    dates = F.array(*[F.lit(r["snapshot_date"]) for r in days]).cast("array<date>")
+    received = F.array(*[F.lit(r["first"]) for r in days]).cast("array<timestamp_ntz>")
+    later = F.slice(received, F.array_position(dates, F.col("snapshot_date")).cast("int") + 1, F.lit(max(len(days), 1)))
+    return late.withColumn("later_days_before", F.size(F.filter(later, lambda x: x < F.col("received_at"))).cast("long")).select(
         "file_id", "snapshot_date", "source_file", "status", "received_at", "hours_late", "later_days_before"
     )
 

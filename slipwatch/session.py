@@ -8,7 +8,6 @@ session without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -63,12 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run under the shared checkpoint folder."""
+    """The path of a fresh folder for one job run under the shared checkpoint folder."""
     stamp = time.strftime("%Y%m%d-%H%M%S")
-    path = f"{checkpoint_root(spark)}/slipwatch/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/slipwatch/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 # DataFrames this library persisted, so a long-running job can release them after each unit of work.

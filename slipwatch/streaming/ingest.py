@@ -152,10 +152,6 @@ def workbook_rows(store: PartitionStore) -> DataFrame:
     return store.read().where(F.col("kind") == "row").select("path", "sheet_row", *S.VALUE_COLUMNS)
 
 
-def workbook_errors(store: PartitionStore) -> DataFrame:
-    return store.read().where(F.col("kind") == "error").select("path", "reason")
-
-
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """A stream of one Parquet table as its files land.
 
