@@ -41,7 +41,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     null text equals nothing: its row is a class of its own.  Other columns are ignored.
     """
     rows = docs.select("doc_id", _digest("text").alias("digest"))
-    roots = connected_components(_links(_distinct_texts(docs), similarity))
+    roots = connected_components(_links(docs, _distinct_texts(docs), similarity))
     rows = rows.join(roots.withColumnRenamed("node", "digest"), "digest", "left").select(
         "doc_id", F.coalesce("root", "digest").alias("root"))
     classes = rows.where("root is not null").groupBy("root").agg(
@@ -58,7 +58,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     Rows with a null text all stay.  Columns and their order are kept, whatever their names.
     """
     texts = _distinct_texts(docs)
-    roots = connected_components(_links(texts, similarity))
+    roots = connected_components(_links(docs, texts, similarity))
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
     members = texts.select("digest", "doc_id").join(roots.withColumnRenamed("node", "digest"), "digest")
     gone = members.join(members.groupBy("root").agg(F.min(first).alias("kept")), "root").where(
@@ -85,7 +85,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
         "digest", "row.doc_id", "row.doc")
 
 
-def _links(texts: DataFrame, similarity: float) -> DataFrame:
+def _links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs of digests whose texts are near duplicates, enough of them to connect each class.
 
     In each bucket, every text is first compared with two hubs drawn anew for each table.  Where that leaves the
@@ -93,7 +93,9 @@ def _links(texts: DataFrame, similarity: float) -> DataFrame:
     """
     checkpoint_root(texts.sparkSession)
     texts = texts.select("digest", F.col("doc.text").alias("text"))
-    sketches = texts.mapInArrow(_sketch, "digest binary, bucket long").checkpoint()
+    # Copies are sketched again, which costs less than bringing them together first: only sketches are shuffled here.
+    sketches = docs.where("text is not null").select(_digest("text").alias("digest"), "text").mapInArrow(
+        _sketch, "digest binary, bucket long").distinct().checkpoint()
     drawn = F.struct(F.xxhash64("digest", "bucket").alias("draw"), "digest")
     hubs = sketches.groupBy("bucket").agg(F.min(drawn).alias("one"), F.max(drawn).alias("two")).where("one != two")
     pairs = (
