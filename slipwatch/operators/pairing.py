@@ -10,9 +10,8 @@ The comparison works on the stacked snapshots (see ``dedup``):
    the stable columns.
 
 ``version_groups`` fuses steps 1-3 into two aggregates: one on all values and
-one on ``pk``.  Both combine partially on the map side, so neither a block of
-exact copies nor a key holding a large share of the rows reaches one task
-whole, and no join is needed.  The step-by-step operators below (after/before
+one on ``pk``.  Both combine partially before they shuffle, so a key holding a
+large share of the rows does not reach one task whole, and no join is needed.  The step-by-step operators below (after/before
 images, pair_versions) compute the same pairs and are kept for composition and
 for testing the fused plan against.
 """

@@ -23,9 +23,9 @@ from slipwatch import schema as S
 from slipwatch.operators.dedup import POS
 from slipwatch.operators.numbering import number_rows
 from slipwatch.operators.pairing import (
-    changes_from_groups,
     schedule_only_pairs,
     single_versions,
+    snapshot_diff,
     unpaired_from_groups,
     version_groups,
 )
@@ -77,21 +77,44 @@ def run_roles(days: DataFrame, run_dates: Iterable[date] | None = None) -> DataF
     return current.unionByName(baseline)
 
 
+# Rows that one task compares when many runs are compared at once.
+PARTITION_ROWS = 250_000
+
+
+def gather_rows(rows: DataFrame, total: int, by: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
+    """``rows`` (``total`` of them) with those that agree on ``by`` in one partition.
+
+    Most days take part in two runs.  Rows gathered before they are placed in
+    their runs are shuffled once, and grouping them by run and ``by`` needs no
+    further shuffle.  The number of partitions follows the number of rows, so a
+    task needs no more memory for a longer history.  Copies of one row meet in
+    one task, where they become one group as they are read.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // PARTITION_ROWS))
+    return rows.repartition(tasks, *by)
+
+
 def compare_runs(
     hist: ExportHistory,
     run_dates: Iterable[date] | None = None,
     columns: Sequence[str] = S.VALUE_COLUMNS,
+    by: Sequence[str] = S.VALUE_COLUMNS,
 ) -> Comparison:
     """Stack every run's baseline and current rows, tagged with ``run_date``, ``side`` and ``stack_pos``.
 
-    With explicit run dates only those days and their baselines are scanned;
-    the day list is read from the cached per-day table (one row per day).
+    Only the days of the runs are scanned; the day list is read from the cached
+    per-day table (one row per day).  ``by`` names the columns that the stacked
+    rows will be grouped by within each run.
     """
     days = hist.days
     runs = hist.run_days(run_dates)
     roles = run_roles(days, [r for r, _ in runs])
-    scan_days = None if run_dates is None else {d for run in runs for d in run}
-    return Comparison(stack_rows(hist.compared_rows(scan_days, columns), roles, columns), roles, days)
+    scan_days = {d for run in runs for d in run}
+    rows = hist.compared_rows(scan_days, columns)
+    # The two days of a single run are shuffled once anyway, with copies combined before.
+    if len(runs) > 1:
+        rows = gather_rows(rows, sum(r["rows"] for r in hist.day_rows if r["snapshot_date"] in scan_days), by)
+    return Comparison(stack_rows(rows, roles, columns), roles, days)
 
 
 def stack_rows(rows: DataFrame, roles: DataFrame, columns: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
@@ -108,8 +131,7 @@ def stack_rows(rows: DataFrame, roles: DataFrame, columns: Sequence[str] = S.VAL
 
 def changes_for_runs(hist: ExportHistory, run_dates: Iterable[date] | None = None) -> DataFrame:
     """Every modified line of the given runs (all runs when None), keyed by run_date and pk."""
-    comp = compare_runs(hist, run_dates)
-    return changes_from_groups(comp.groups(), by=["run_date"])
+    return snapshot_diff(compare_runs(hist, run_dates).stacked.drop("side", "row_pos"), by=["run_date"])
 
 
 def alerts_from_changes(changes: DataFrame, lead_days: int = S.DEFAULT_LEAD_DAYS, by: Sequence[str] = ()) -> DataFrame:
