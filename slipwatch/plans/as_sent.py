@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from slipwatch import schema as S
 from slipwatch.operators.pairing import snapshot_diff
-from slipwatch.plans.changes import ALERT_COLUMNS, alerts_from_changes, run_roles, stack_rows
+from slipwatch.plans.changes import ALERT_COLUMNS, alerts_from_changes, gather_rows, run_roles, stack_rows
 from slipwatch.plans.snapshots import ExportHistory, file_stats
 from slipwatch.session import cache
 from slipwatch.sources.store import PartitionStore
@@ -93,7 +93,8 @@ def replay_runs(snapshots: DataFrame, files: DataFrame, sent: PartitionStore, hi
     runs = spark.createDataFrame(
         [(day, ran_at[day], baselines[day], size[day]) for day in sorted(ran_at)],
         "snapshot_date date, ran_at timestamp_ntz, baseline_date date, rows bigint")
-    stacked = stack_rows(history.read_staged(write_id, ran_at), run_roles(runs))
+    stored = history.read_staged(write_id, ran_at).select("snapshot_date", "row_pos", *S.VALUE_COLUMNS)
+    stacked = stack_rows(gather_rows(stored, sum(size.values())), run_roles(runs)).drop("side", "row_pos")
     alerts = alerts_from_changes(snapshot_diff(stacked, ["run_date"]), lead_days, by=["run_date"])
     about = runs.select(F.col("snapshot_date").alias("run_date"), "ran_at", "baseline_date")
     sent.write(alerts.join(F.broadcast(about), "run_date").select("run_date", "ran_at", "baseline_date", *ALERT_COLUMNS), ran_at)

@@ -42,3 +42,13 @@ def test_rows_of_many_runs_are_shuffled_once(spark, tables, monkeypatch):
     assert stacked.rdd.getNumPartitions() == max(40, spark.sparkContext.defaultParallelism)
     plan = plan_of(remaining_rows(stacked, ["run_date"]))
     assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(run_date" not in plan
+
+
+def test_replayed_runs_are_shuffled_once(spark, tables, scratch, monkeypatch):
+    seen, diff = [], as_sent.snapshot_diff
+    monkeypatch.setattr(as_sent, "snapshot_diff", lambda stacked, by: seen.append(stacked) or diff(stacked, by))
+    sent = PartitionStore(spark, f"{scratch}/sent", "run_date", as_sent.SENT_SCHEMA)
+    alerts = as_sent.replay_runs(*tables, sent, history_store(spark, f"{scratch}/history"))
+    assert [(r.run_date, r.item_no) for r in alerts.orderBy("run_date").collect()] == [(d, 0) for d in DAYS[1:]]
+    plan = plan_of(remaining_rows(seen[0], ["run_date"]))
+    assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(run_date" not in plan
