@@ -169,7 +169,7 @@ def alert_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.alert_aging(_hist(spark, tables_dir))
 
 
-def _identified(spark: SparkSession, tables_dir: str) -> P.ExportHistory:
+def _identified(spark: SparkSession, tables_dir: str) -> L.IdentifiedHistory:
     t = Tables(tables_dir)
     return L.identified_history(t.order_snapshots(spark), t.export_files(spark), t.order_line_ids(spark))
 

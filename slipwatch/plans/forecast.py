@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipwatch import schema as S
-from slipwatch.plans.changes import compare_runs
-from slipwatch.plans.line_ids import LINE_ID, alerted_lines
+from slipwatch.plans.line_ids import LINE_ID, IdentifiedHistory, alerted_lines
 from slipwatch.plans.snapshots import ExportHistory
+from slipwatch.session import cache
 
 #: Days in which an alert counts.
 HORIZON = 7
@@ -35,13 +35,14 @@ def _days_apart(end: Column | str, start: Column | str) -> Column:
     return F.greatest(F.lit(-FARTHEST), F.least(F.lit(FARTHEST), F.datediff(end, start)))
 
 
-def alert_forecast(hist: ExportHistory, day: date, horizon: int = HORIZON, lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
+def alert_forecast(hist: IdentifiedHistory, day: date, horizon: int = HORIZON, lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
     """Each line of ``day``'s snapshot with a ``score`` from 0 to 1, higher when an alert is likelier.
 
     ``hist`` comes from ``line_ids.identified_history``.  ``alerted`` tells whether an alert followed within ``horizon`` days,
     as far as the history goes; it does not enter any score of that day.
     """
-    alerts = alerted_lines(compare_runs(hist, None, [*S.VALUE_COLUMNS, LINE_ID]).stacked, lead_days)
+    # Kept, because both the past days and the scored one are joined with them.
+    alerts = cache(alerted_lines(hist, lead_days).select("run_date", LINE_ID))
     # For each alert, the days from which it was within the horizon.
     ahead = F.explode(F.sequence(F.date_sub("run_date", horizon), F.date_sub("run_date", 1)))
     soon = alerts.select(LINE_ID, ahead.alias("snapshot_date")).distinct().withColumn("alerted", F.lit(True))

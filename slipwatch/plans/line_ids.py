@@ -6,6 +6,9 @@ exported row one can tell what that comparison overlooks, and how a line went on
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,20 +23,40 @@ LINE_ID = "line_id"
 PAIRED_COLUMNS = [S.ORDER_NO, S.ITEM_NO, S.PROMISED, S.ORDER_DATE, S.SALES_REP]
 
 
-def identified_history(snapshots: DataFrame, files: DataFrame, line_ids: DataFrame) -> ExportHistory:
-    """The export history with the ``line_id`` of each row, null where it has none."""
-    ids = line_ids.select("file_id", "sheet_row", LINE_ID)
-    return ExportHistory(snapshots.join(ids, ["file_id", "sheet_row"], "left"), files, file_stats(snapshots))
+#: What identifies an exported row.
+SHEET_ROW = ["file_id", "sheet_row"]
+
+
+class IdentifiedHistory(ExportHistory):
+    """The export history with the ``line_id`` of each row, null where it has none.
+
+    Ids are looked up only for the rows and the columns that are asked for.
+    """
+
+    def __init__(self, snapshots: DataFrame, files: DataFrame, line_ids: DataFrame):
+        super().__init__(snapshots, files, file_stats(snapshots))
+        self.line_ids = line_ids.select(*SHEET_ROW, LINE_ID)
+
+    def rows(self, days: Iterable[date] | None = None, columns: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
+        rows = super().rows(days, [c for c in columns if c != LINE_ID])
+        return rows.join(self.line_ids, SHEET_ROW, "left") if LINE_ID in columns else rows
+
 
+def identified_history(snapshots: DataFrame, files: DataFrame, line_ids: DataFrame) -> IdentifiedHistory:
+    return IdentifiedHistory(snapshots, files, line_ids)
 
-def alerted_lines(stacked: DataFrame, lead_days: int) -> DataFrame:
-    """Alerts of the stacked runs with the line id of their new row."""
+
+def alerted_lines(hist: IdentifiedHistory, lead_days: int) -> DataFrame:
+    """Alerts of every run with the line id of their new row."""
+    stacked = compare_runs(hist, None, [*S.VALUE_COLUMNS, *SHEET_ROW]).stacked.drop("side", "row_pos")
     groups = version_groups(stacked, by=["run_date"], values=S.VALUE_COLUMNS)
-    return changes_from_groups(groups, by=["run_date"], carry=[LINE_ID]).where(
-        F.col(LINE_ID).isNotNull() & changed("scheduled_date_old", "scheduled_date_new") & is_late("offline_date_new", S.PROMISED, lead_days))
+    alerts = changes_from_groups(groups, by=["run_date"], carry=SHEET_ROW).where(
+        changed("scheduled_date_old", "scheduled_date_new") & is_late("offline_date_new", S.PROMISED, lead_days))
+    # Only the few alerted rows are joined with their ids.
+    return alerts.join(hist.line_ids.where(F.col(LINE_ID).isNotNull()), SHEET_ROW)
 
 
-def missed_alerts(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
+def missed_alerts(hist: IdentifiedHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
     """Rescheduled lines at risk of late delivery that no alert of their run day names.
 
     ``hist`` comes from ``identified_history``.  A line's versions are its last rows on the baseline and the run
@@ -42,7 +65,6 @@ def missed_alerts(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) ->
     """
     stacked = compare_runs(hist, None, [*S.VALUE_COLUMNS, LINE_ID]).stacked
     row = F.struct(*S.VALUE_COLUMNS)
-    # All rows of a line on a day reduce to one before they are shuffled.
     lines = stacked.where(F.col(LINE_ID).isNotNull()).groupBy("run_date", LINE_ID).agg(*[
         f for side, name in ((0, "old"), (1, "new")) for f in (
             F.max_by(row, F.when(F.col("side") == side, F.col("row_pos"))).alias(name),
@@ -51,7 +73,7 @@ def missed_alerts(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) ->
         (F.col("old_rows") > 0) & (F.col("new_rows") > 0)
         & ~F.col(f"old.{S.SCHEDULED}").eqNullSafe(F.col(f"new.{S.SCHEDULED}"))
         & is_late(F.col(f"new.{S.OFFLINE}"), F.col(f"new.{S.PROMISED}"), lead_days))
-    missed = at_risk.join(alerted_lines(stacked, lead_days).select("run_date", LINE_ID), ["run_date", LINE_ID], "left_anti")
+    missed = at_risk.join(alerted_lines(hist, lead_days).select("run_date", LINE_ID), ["run_date", LINE_ID], "left_anti")
     corrected = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in PAIRED_COLUMNS]
     return missed.select(
         "run_date", LINE_ID, *[F.col(f"new.{c}").alias(c) for c in (S.ORDER_NO, S.ITEM_NO, S.SALES_REP, S.PROMISED)],
@@ -60,7 +82,7 @@ def missed_alerts(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) ->
         ((F.col("old_rows") > 1) | (F.col("new_rows") > 1)).alias("repeated"))
 
 
-def rep_response_time(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
+def rep_response_time(hist: IdentifiedHistory, lead_days: int = S.DEFAULT_LEAD_DAYS) -> DataFrame:
     """Per salesperson of a line's first alert: how long its schedule kept moving after that.
 
     ``hist`` comes from ``identified_history``.  A line is followed over the complete days from its first alert until
@@ -68,10 +90,9 @@ def rep_response_time(hist: ExportHistory, lead_days: int = S.DEFAULT_LEAD_DAYS)
     *left* on the day that lacks it, or is *open* while no such day has come.  ``mean_days`` and ``median_days`` count
     calendar days from the alert to settling or leaving.
     """
-    stacked = compare_runs(hist, None, [*S.VALUE_COLUMNS, LINE_ID]).stacked
     # The report lists alerts in this order, so the first one has the smallest row number.
     place = F.struct("run_date", *[f(c) for c in (S.SALES_REP, S.ORDER_NO) for f in (lambda c: F.col(c).isNull().alias(f"no_{c}"), F.col)], "new_pos")
-    first = alerted_lines(stacked, lead_days).groupBy(LINE_ID).agg(F.min(place).alias("first")).select(
+    first = alerted_lines(hist, lead_days).groupBy(LINE_ID).agg(F.min(place).alias("first")).select(
         LINE_ID, F.col("first.run_date").alias("alerted"), F.col(f"first.{S.SALES_REP}").alias(S.SALES_REP))
 
     # One row per complete day.

@@ -52,3 +52,24 @@ def test_replayed_runs_are_shuffled_once(spark, tables, scratch, monkeypatch):
     assert [(r.run_date, r.item_no) for r in alerts.orderBy("run_date").collect()] == [(d, 0) for d in DAYS[1:]]
     plan = plan_of(remaining_rows(seen[0], ["run_date"]))
     assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(run_date" not in plan
+
+
+@pytest.fixture()
+def identified(spark, tables):
+    ids = [(1000 + i, item + 2, item) for i in range(len(DAYS)) for item in range(4)]
+    return identified_history(*tables, spark.createDataFrame(ids, S.ORDER_LINE_IDS_SCHEMA))
+
+
+def test_forecast_finds_the_alerts_once(identified):
+    forecast = alert_forecast(identified, DAYS[2], horizon=2)
+    assert {r.line_id: r.alerted for r in forecast.collect()} == {0: True, 1: False, 2: False, 3: False}
+    assert re.search(r"InMemoryTableScan \[(run_date#\d+, line_id|line_id#\d+L?, run_date)", plan_of(forecast))
+
+
+def test_ids_are_looked_up_for_alerts_only(identified):
+    alerts = alerted_lines(identified, S.DEFAULT_LEAD_DAYS)
+    assert {r.line_id for r in alerts.collect()} == {0}
+    assert "line_id" not in C.compare_runs(identified).stacked.columns
+    # The ids are joined above the comparison, so they come first in the plan.
+    plan = plan_of(alerts)
+    assert 0 < plan.index("line_id") < plan.index("REPARTITION_BY_NUM")
