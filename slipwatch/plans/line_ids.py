@@ -17,6 +17,7 @@ from slipwatch.operators.pairing import changes_from_groups, version_groups
 from slipwatch.operators.rules import changed, is_late
 from slipwatch.plans.changes import compare_runs
 from slipwatch.plans.snapshots import ExportHistory, file_stats
+from slipwatch.session import cache
 
 LINE_ID = "line_id"
 #: Columns whose correction hides a line from the comparison.
@@ -92,8 +93,9 @@ def rep_response_time(hist: IdentifiedHistory, lead_days: int = S.DEFAULT_LEAD_D
     """
     # The report lists alerts in this order, so the first one has the smallest row number.
     place = F.struct("run_date", *[f(c) for c in (S.SALES_REP, S.ORDER_NO) for f in (lambda c: F.col(c).isNull().alias(f"no_{c}"), F.col)], "new_pos")
-    first = alerted_lines(hist, lead_days).groupBy(LINE_ID).agg(F.min(place).alias("first")).select(
-        LINE_ID, F.col("first.run_date").alias("alerted"), F.col(f"first.{S.SALES_REP}").alias(S.SALES_REP))
+    # One row per alerted line, kept because it is needed twice.
+    first = cache(alerted_lines(hist, lead_days).groupBy(LINE_ID).agg(F.min(place).alias("first")).select(
+        LINE_ID, F.col("first.run_date").alias("alerted"), F.col(f"first.{S.SALES_REP}").alias(S.SALES_REP)))
 
     # One row per complete day.
     dates = [r["snapshot_date"] for r in hist.day_rows if r["complete"]]

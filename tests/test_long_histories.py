@@ -73,3 +73,9 @@ def test_ids_are_looked_up_for_alerts_only(identified):
     # The ids are joined above the comparison, so they come first in the plan.
     plan = plan_of(alerts)
     assert 0 < plan.index("line_id") < plan.index("REPARTITION_BY_NUM")
+
+
+def test_response_time_finds_first_alerts_once(identified):
+    times = rep_response_time(identified)
+    assert [tuple(r)[:5] for r in times.collect()] == [("R3", 1, 0, 0, 1)]
+    assert re.search(r"InMemoryTableScan \[line_id#\d+L?, alerted", plan_of(times))
