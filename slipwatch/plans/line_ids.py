@@ -64,7 +64,7 @@ def missed_alerts(hist: IdentifiedHistory, lead_days: int = S.DEFAULT_LEAD_DAYS)
     day.  ``changed`` lists the corrected columns that kept the versions from pairing, and ``repeated`` tells whether
     the line has several rows on either day, which can hide a change too.
     """
-    stacked = compare_runs(hist, None, [*S.VALUE_COLUMNS, LINE_ID]).stacked
+    stacked = compare_runs(hist, None, [*S.VALUE_COLUMNS, LINE_ID], by=[LINE_ID]).stacked
     row = F.struct(*S.VALUE_COLUMNS)
     lines = stacked.where(F.col(LINE_ID).isNotNull()).groupBy("run_date", LINE_ID).agg(*[
         f for side, name in ((0, "old"), (1, "new")) for f in (

@@ -79,3 +79,9 @@ def test_response_time_finds_first_alerts_once(identified):
     times = rep_response_time(identified)
     assert [tuple(r)[:5] for r in times.collect()] == [("R3", 1, 0, 0, 1)]
     assert re.search(r"InMemoryTableScan \[line_id#\d+L?, alerted", plan_of(times))
+
+
+def test_lines_of_many_runs_are_shuffled_once(identified):
+    missed = missed_alerts(identified)
+    assert missed.count() == 0
+    assert re.search(r"hashpartitioning\(line_id#\d+L?, \d+\), REPARTITION_BY_NUM", plan_of(missed))
