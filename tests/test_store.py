@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import types as T
 
 from slipwatch.sources.store import FOLD_EVERY, PartitionStore
@@ -71,3 +72,17 @@ def test_a_read_opens_few_files_after_many_writes(spark, scratch, monkeypatch):
     monkeypatch.setattr(store, "_load", lambda name: opened.append(name) or load(name))
     assert store.current_versions() == {A + dt.timedelta(days=i % 30): f"write-{i}" for i in range(370, 400)}
     assert len(opened) <= FOLD_EVERY + 1
+
+
+@pytest.mark.parametrize("open_partitions", [100, 2])
+def test_partitions_are_written_side_by_side(spark, scratch, monkeypatch, open_partitions):
+    # Sorting a task's rows by partition first would need room for all of them.
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+    monkeypatch.setattr("slipwatch.sources.store.OPEN_PARTITIONS", open_partitions)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(setting)), write(self, path)))
+    rows = [(day, f"{i}") for i in range(4) for day in (A, B, C)]
+    store = PartitionStore(spark, f"{scratch}/box", "d", SCHEMA)
+    store.write(spark.createDataFrame(rows, SCHEMA).coalesce(1), [A, B, C])
+    assert _rows(store) == sorted(rows)
+    assert seen == [str(open_partitions)] and spark.conf.get(setting) == before
