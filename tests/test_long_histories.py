@@ -85,3 +85,12 @@ def test_lines_of_many_runs_are_shuffled_once(identified):
     missed = missed_alerts(identified)
     assert missed.count() == 0
     assert re.search(r"hashpartitioning\(line_id#\d+L?, \d+\), REPARTITION_BY_NUM", plan_of(missed))
+
+
+def test_only_several_runs_are_gathered_first(tables):
+    hist = ExportHistory(*tables)
+    groups = [plan_of(remaining_rows(C.compare_runs(hist, days).stacked, ["run_date"])) for days in (DAYS[4:8], DAYS[4:5])]
+    assert ["REPARTITION_BY_NUM" in plan for plan in groups] == [True, False]
+    # A day's changes are the same, whichever runs it is compared with.
+    both = [C.changes_for_runs(hist, days).where("run_date = '2023-03-05'").collect() for days in (DAYS[4:8], DAYS[4:5])]
+    assert both[0] == both[1] and len(both[0]) == 1
