@@ -50,6 +50,11 @@ def with_line_key(df: DataFrame, keys: Iterable[str] = S.KEY_COLUMNS, sep: str =
     return df.withColumn(name, line_key(keys, sep))
 
 
+def with_spread(df: DataFrame, values: Iterable[str] = S.VALUE_COLUMNS) -> DataFrame:
+    """Add ``_spread``, a hash of the values of rows without a line key: they are one group, but may be many."""
+    return df.withColumn("_spread", F.when(line_key().isNull(), F.xxhash64(*values)))
+
+
 def null_safe_equal(left: Iterable[Column], right: Iterable[Column]) -> Column:
     """True when every pair is equal or both null."""
     cond = F.lit(True)

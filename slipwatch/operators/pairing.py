@@ -11,7 +11,8 @@ The comparison works on the stacked snapshots (see ``dedup``):
 
 ``version_groups`` fuses steps 1-3 into two aggregates: one on all values and
 one on ``pk``.  Both combine partially before they shuffle, so a key holding a
-large share of the rows does not reach one task whole, and no join is needed.  The step-by-step operators below (after/before
+large share of the rows does not reach one task whole, and no join is needed.
+Rows of many runs come gathered by line and are not shuffled again.  The step-by-step operators below (after/before
 images, pair_versions) compute the same pairs and are kept for composition and
 for testing the fused plan against.
 """
@@ -27,12 +28,16 @@ from slipwatch import schema as S
 from slipwatch.operators.dedup import POS, drop_repeated_rows, keep_first, keep_last, keep_unique_keys
 from slipwatch.operators.keys import null_safe_equal, with_line_key
 
+# Rows that agree on these belong to one line; those without a line key are spread (see ``with_spread``).
+GATHER_KEY = [*S.KEY_COLUMNS, "_spread"]
+
 PAIR_KEYS = [S.ORDER_NO, S.ITEM_NO, *S.STABLE_COLUMNS]
 
 
 def remaining_rows(stacked: DataFrame, by: Sequence[str] = (), values: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
     """Stacked rows whose values occur once, with their line key ``pk``."""
-    return with_line_key(drop_repeated_rows(stacked, values, by))
+    spread = [c for c in stacked.columns if c == "_spread"]
+    return with_line_key(drop_repeated_rows(stacked, values, [*by, *spread]))
 
 
 def version_groups(stacked: DataFrame, by: Sequence[str] = (), values: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
@@ -40,14 +45,26 @@ def version_groups(stacked: DataFrame, by: Sequence[str] = (), values: Sequence[
 
     ``stacked`` holds ``by`` columns, ``side``, ``stack_pos``, optionally
     ``row_pos``, and the values.  ``old``/``new`` carry every non-grouping column.
+    Rows gathered by line are grouped where they lie; only those without a line
+    key, which are one group, are combined across partitions.
     """
     rest = remaining_rows(stacked, by, values)
-    row = F.struct(*[F.col(c) for c in rest.columns if c not in set(by) and c != "pk"])
-    return rest.groupBy(*by, "pk").agg(
+    gathered = "_spread" in rest.columns
+    row = F.struct(*[F.col(c) for c in rest.columns if c not in {*by, "pk", "_spread"}])
+    groups = rest.groupBy(*by, *(GATHER_KEY if gathered else ["pk"])).agg(
         F.count(F.lit(1)).alias("versions"),
         F.min_by(row, F.col(POS)).alias("old"),
         F.max_by(row, F.col(POS)).alias("new"),
     )
+    if not gathered:
+        return groups
+    groups = with_line_key(groups).select(*by, "pk", "versions", "old", "new")
+    keyless = groups.where(F.col("pk").isNull()).groupBy(*by, "pk").agg(
+        F.sum("versions").alias("versions"),
+        F.min_by("old", F.col(f"old.{POS}")).alias("old"),
+        F.max_by("new", F.col(f"new.{POS}")).alias("new"),
+    )
+    return groups.where(F.col("pk").isNotNull()).unionByName(keyless)
 
 
 def stable_match(on: Sequence[str] = PAIR_KEYS) -> Column:

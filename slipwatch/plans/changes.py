@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from slipwatch.functions.times import micros_between
 from slipwatch import schema as S
 from slipwatch.operators.dedup import POS
+from slipwatch.operators.keys import with_spread
 from slipwatch.operators.numbering import number_rows
 from slipwatch.operators.pairing import (
+    GATHER_KEY,
     schedule_only_pairs,
     single_versions,
     snapshot_diff,
@@ -81,8 +83,8 @@ def run_roles(days: DataFrame, run_dates: Iterable[date] | None = None) -> DataF
 PARTITION_ROWS = 250_000
 
 
-def gather_rows(rows: DataFrame, total: int, by: Sequence[str] = S.VALUE_COLUMNS) -> DataFrame:
-    """``rows`` (``total`` of them) with those that agree on ``by`` in one partition.
+def gather_rows(rows: DataFrame, total: int, by: Sequence[str] = GATHER_KEY) -> DataFrame:
+    """``rows`` (``total`` of them) with those that agree on ``by``, normally those of one line, in one partition.
 
     Most days take part in two runs.  Rows gathered before they are placed in
     their runs are shuffled once, and grouping them by run and ``by`` needs no
@@ -90,6 +92,8 @@ def gather_rows(rows: DataFrame, total: int, by: Sequence[str] = S.VALUE_COLUMNS
     task needs no more memory for a longer history.  Copies of one row meet in
     one task, where they become one group as they are read.
     """
+    if by == GATHER_KEY:
+        rows = with_spread(rows)
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // PARTITION_ROWS))
     return rows.repartition(tasks, *by)
 
@@ -98,7 +102,7 @@ def compare_runs(
     hist: ExportHistory,
     run_dates: Iterable[date] | None = None,
     columns: Sequence[str] = S.VALUE_COLUMNS,
-    by: Sequence[str] = S.VALUE_COLUMNS,
+    by: Sequence[str] = GATHER_KEY,
 ) -> Comparison:
     """Stack every run's baseline and current rows, tagged with ``run_date``, ``side`` and ``stack_pos``.
 
@@ -126,6 +130,7 @@ def stack_rows(rows: DataFrame, roles: DataFrame, columns: Sequence[str] = S.VAL
         (F.col("offset") + F.col("row_pos")).alias(POS),
         "row_pos",
         *columns,
+        *[c for c in rows.columns if c == "_spread"],
     )
 
 

@@ -94,3 +94,20 @@ def test_only_several_runs_are_gathered_first(tables):
     # A day's changes are the same, whichever runs it is compared with.
     both = [C.changes_for_runs(hist, days).where("run_date = '2023-03-05'").collect() for days in (DAYS[4:8], DAYS[4:5])]
     assert both[0] == both[1] and len(both[0]) == 1
+
+
+def test_lines_of_many_runs_are_paired_where_they_lie(spark, tables):
+    plan = plan_of(C.changes_for_runs(ExportHistory(*tables)))
+    # Above the shuffle that gathers the rows there is no other one.
+    until_gathered = plan[:plan.index("REPARTITION_BY_NUM")]
+    assert len(re.findall(r"Exchange hashpartitioning\(", until_gathered)) == 1
+
+
+def test_rows_without_a_line_key_are_one_group_in_any_number_of_runs(spark, monkeypatch):
+    monkeypatch.setattr(C, "PARTITION_ROWS", 1)
+    days = [(d, [line(None, 10 + i), line(1, 10), {**line(2, 11 + i), "order_no": None}, line(None, 12 + i)]) for i, d in enumerate(DAYS[:5])]
+    hist = ExportHistory(*snapshot_tables(spark, days))
+    together = C.compare_runs(hist).groups().orderBy("run_date").collect()
+    alone = [g for d in DAYS[1:5] for g in C.compare_runs(hist, [d]).groups().collect()]
+    assert together == alone and len(together) == 4
+    assert {(g.pk, g.versions) for g in together} == {(None, 6)}
