@@ -3,7 +3,7 @@
 Lines count as equal up to one word replaced, added or left out, if the longer has at least eight words.  Each one is turned into its
 deletion neighbourhood: the line itself and the line without each of its words in turn, as hashed keys.
 Lines that share a key are within one edit, and only the earliest place under each key is passed on, so no
-pairs of lines are ever listed.
+pairs of lines are ever listed.  Most lines meet no other one.  Hashes alone tell which do, and only the texts of those move.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from slipwatch.session import new_work_dir
 
 #: Lines that are both shorter must be equal.
 EDIT_WORDS = 8
+#: Groups of 64 bits that mark wanted hashes.  A large input marks more of them, never more than these.
+MARKS = 1 << 20
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -25,20 +27,33 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``n_removed`` and ``removed`` (line numbers from 0, in order).  A null text has no lines.  Rows with the same
     doc_id and text get the same result.
     """
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "lines")
     rows = docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"), F.split("text", "\n").alias("lines"))
     places = rows.select("doc_id", "digest", F.posexplode("lines").alias("no", "line"))
-    places = places.withColumn("line", F.trim("line", F.lit(" \t\r"))).where("line != ''")
-    places = places.select("digest", F.struct("doc_id", "no").alias("place"), F.unhex(F.md5("line")).alias("id"), "line")
-    lines = places.groupBy("id").agg(F.min("place").alias("place"), F.max("place").alias("last"))
-    # Only lines that occur again or have an earlier neighbour can be removed anywhere.
-    first = lines.join(_earliest_near(places), "id", "left").select(
-        "id", F.least("place", F.coalesce("near", "place")).alias("first"), "last").where("last > first").select("id", "first")
-    gone = places.select("digest", "place", "id").join(first, "id").where("place > first").groupBy(
-        F.col("place.doc_id").alias("at"), "digest").agg(F.array_sort(F.collect_set("place.no")).alias("removed"))
-    return rows.select("doc_id", "digest", F.coalesce(F.size("lines"), F.lit(0)).alias("n")).join(
-        gone.withColumnRenamed("digest", "text"), F.col("digest").eqNullSafe(F.col("text")) & F.col("doc_id").eqNullSafe(F.col("at")), "left",
-    ).select("doc_id", F.greatest("n", F.lit(0)).cast("bigint").alias("n_lines"),
-             F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_removed"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+    places = places.withColumn("line", _trimmed("line")).where("line != ''").withColumn("code", F.xxhash64("line"))
+
+    # Only lines that occur again or share a half with another one can be removed anywhere.
+    halves = _with_halves(places)
+    keys = halves.select("half.key", F.when(F.col("half.words") == 0, F.xxhash64("doc_id", "no")).otherwise(F.col("code")).alias("owner"))
+    keys.groupBy("key").agg((F.min("owner") != F.max("owner")).alias("more")).where("more").select("key").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+    found = _marked(halves, F.col("half.key"), shared)
+    found = found.select(_id(), F.struct("doc_id", "no").alias("place"), "code", "n", "half", F.when(F.col("half.words") > 0, F.col("line")).alias("line"))
+    found.groupBy("id").agg(
+        F.min("place").alias("place"), F.max("place").alias("last"), F.first("code").alias("code"), F.first("n").alias("n"), F.max("line").alias("line"),
+        F.collect_set(F.when(F.col("half.words") > 0, F.col("half"))).alias("halves")).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    lines.join(_earliest_near(lines.where("line is not null"), shared), "id", "left").select(
+        "id", "code", F.least("place", F.coalesce("near", "place")).alias("first"), "last").where("last > first").write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
+    gone = _marked(places, F.col("code"), first.select(F.col("code").alias("key"))).select(
+        "digest", F.struct("doc_id", "no").alias("place"), _id()).join(first.select("id", "first"), "id").where("place > first").groupBy(
+        F.col("place.doc_id").alias("at"), F.col("digest").alias("text")).agg(F.array_sort(F.collect_set("place.no")).alias("removed"))
+    n_lines = F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0))
+    return rows.select("doc_id", "digest", n_lines.cast("bigint").alias("n_lines")).join(
+        gone, F.col("digest").eqNullSafe(F.col("text")) & F.col("doc_id").eqNullSafe(F.col("at")), "left",
+    ).select("doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_removed"),
+             F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,31 +61,75 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_lines(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
+def _id() -> Column:
+    return F.unhex(F.md5("line")).alias("id")
+
+
+def _trimmed(line: str) -> Column:
+    """The line without outer white space; most lines have none, which is cheaper to see than to strip."""
+    outer = F.lit(False)
+    for space in " \t\r":
+        outer = outer | F.startswith(F.col(line), F.lit(space)) | F.endswith(F.col(line), F.lit(space))
+    return F.when(outer, F.trim(line, F.lit(" \t\r"))).otherwise(F.col(line))
+
+
 def _words(line: str, count: Column, start: bool = True) -> Column:
     """The first (or last) words of a line with single spaces."""
     return F.call_function("substring_index", F.col(line), F.lit(" "), count if start else -count)
 
 
-def _earliest_near(places: DataFrame) -> DataFrame:
+def _half_words(m: Column) -> Column:
+    """At most half of ``m`` words, and the same for most neighbouring ``m``: 3, 4, 6, 8, 11, 16 and so on."""
+    return F.round(F.pow(F.lit(2.0), F.floor(2 * F.log2(m / 2)) / 2)).cast("int")
+
+
+def _with_halves(places: DataFrame) -> DataFrame:
+    """Each line with each ``half`` by which it meets others: itself (0 words), and its words before or after an edit.
+
+    A line stands for itself and for a line one word shorter.
+    """
+    def half(words: str, front: bool) -> Column:
+        return F.struct(F.xxhash64(F.lit(front), _words("line", F.col(words), front)).alias("key"), F.col(words).alias("words"), F.lit(front).alias("front"))
+
+    whole = F.struct(F.col("code").alias("key"), F.lit(0).alias("words"), F.lit(True).alias("front"))
+    places = places.withColumn("n", F.size(F.split("line", " ")))
+    places = places.withColumns({
+        "own": F.when(F.col("n") >= EDIT_WORDS - 1, _half_words(F.col("n"))),
+        "less": F.when(F.col("n") >= EDIT_WORDS, _half_words(F.col("n") - 1))})
+    halves = [F.when(F.col("own").isNotNull(), half("own", front)) for front in (True, False)]
+    halves += [F.when(F.col("less") != F.col("own"), half("less", front)) for front in (True, False)]
+    return places.withColumn("half", F.explode(F.array(whole, *halves))).where("half is not null").drop("own", "less")
+
+
+def _marked(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """``rows`` whose hash is among the wanted ones, and a few others, found without moving the rows.
+
+    Each wanted hash marks two bits of one group.
+    """
+    def group(key: Column) -> Column:
+        return key.bitwiseAND(F.lit(MARKS - 1))
+
+    def bit(key: Column, start: int) -> Column:
+        place = F.shiftrightunsigned(key, start).bitwiseAND(F.lit(63)).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    def bits(key: Column) -> Column:
+        return bit(key, 58).bitwiseOR(bit(key, 52))
+
+    marks = wanted.groupBy(group(F.col("key")).alias("group")).agg(F.bit_or(bits(F.col("key"))).alias("marks"))
+    return rows.join(F.broadcast(marks), group(key) == F.col("group")).where(F.col("marks").bitwiseAND(bits(key)) == bits(key)).drop("group", "marks")
+
+
+def _earliest_near(lines: DataFrame, shared: DataFrame) -> DataFrame:
     """``id`` and ``near``: the earliest place of a line within one edit, for lines that may have one.
 
     Lines first meet outside the place of the edit: by one half, then by all but a short span of the other half.
     Only those that meet take out each word of such a span, so a line of n words makes about the root of n keys.
-    Texts stay where they are until a line has met another one.
     """
-    spark, folder = places.sparkSession, new_work_dir(places.sparkSession, "lines")
-    lines = places.select(
-        F.xxhash64("line").alias("code"), "id", "place", "line",
-        (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("n")).where(F.col("n") >= EDIT_WORDS - 1)
-    # A line stands for itself and for a line one word shorter; ``m`` is the length of the shorter one.
-    whole = lines.withColumn("m", F.explode(F.array("n", F.expr("n - 1")))).where(F.col("m") >= EDIT_WORDS - 1)
-    halves = _meeting_spans(whole.withColumns({"start": F.lit(0), "end": F.col("m"), "step": F.expr("(m + 1) div 2")}))
-    halves.distinct().write.parquet(f"{folder}/halves")
-    halves = spark.read.parquet(f"{folder}/halves")
-    lines.join(halves, "code", "left_semi").groupBy("id").agg(
-        F.min("place").alias("place"), *[F.first(c).alias(c) for c in ("code", "line", "n")]).write.parquet(f"{folder}/met")
-    lines = spark.read.parquet(f"{folder}/met")
-    spans = _meeting_spans(lines.select("code", "line").join(halves, "code").withColumn("step", F.expr("int(ceil(sqrt(end - start)))")))
+    halves = lines.select("code", "line", "n", F.explode("halves").alias("half")).select("code", "line", "n", "half.*").join(shared, "key")
+    halves = halves.withColumn("m", F.explode(F.array("n", F.expr("n - 1")))).where((F.col("m") >= EDIT_WORDS - 1) & (_half_words(F.col("m")) == F.col("words")))
+    halves = halves.withColumns({"start": F.expr("if(front, words, 0)"), "end": F.expr("if(front, m, m - words)")})
+    spans = _meeting_spans(halves.withColumn("step", F.expr("int(ceil(sqrt(end - start)))")))
     # The longer line may have its extra word right after the span.
     spans = spans.groupBy("code").agg(F.collect_set(F.expr("sequence(start, end + n - m - 1)")).alias("spans"))
     left_out = F.array_distinct(F.flatten("spans"))

@@ -8,7 +8,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from slipwatch.llm import lines as line_search
 from slipwatch.llm import repeated_passages
 from slipwatch.llm.decontamination import benchmark_passages, closest_match, drop_contaminated
 from slipwatch.llm.fm_index import FMIndex
@@ -303,6 +305,30 @@ def test_lines_with_one_edit_anywhere_repeat(spark):
     assert {r.doc_id for r in got} == gone
 
 
+def test_lines_that_meet_no_other_one_are_not_moved(spark, monkeypatch):
+    monkeypatch.setattr(line_search, "MARKS", 1 << 10)
+    rows, wanted = spark.range(10000).selectExpr("id", "xxhash64(id) key"), spark.range(0, 10000, 100).selectExpr("xxhash64(id) key")
+    found = line_search._marked(rows, F.col("key"), wanted)
+    ids = {r.id for r in found.collect()}
+    assert ids >= set(range(0, 10000, 100)) and len(ids) < 200
+    # The result is gathered from lines that were picked before any shuffle, however large the tables are.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = repeated_lines(make_docs(spark, ["a line\na line", "another"]))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"Exchange hashpartitioning\(id#[^\n]*\n[^\n]*Project[^\n]*\n([^\n]*(Project|Filter)[^\n]*\n)*[^\n]*BroadcastHashJoin", plan), plan
+
+
+def test_lines_are_the_same_when_all_hashes_are_marked(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = ["\n".join(" ".join(prose(rng, 9, 3)) for _ in range(4)) for _ in range(60)]
+    expected = sorted(repeated_lines(make_docs(spark, texts)).collect())
+    monkeypatch.setattr(line_search, "MARKS", 1)
+    assert sorted(repeated_lines(make_docs(spark, texts)).collect()) == expected
+
+
 def test_toxicity_is_learnt_and_names_of_groups_are_not(spark):
     # Made-up sentences: "vile" marks toxic ones, and some sentences of both kinds mention a group.
     rng = random.Random(6)
